@@ -136,6 +136,13 @@ def store_dispense_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_store.withColumn("share", F.col("dispenses") / month_total)
 
 
+def takes_several_values(c: str) -> F.Column:
+    """Aggregate: the column takes more than one value in the group, NULL
+    counting as a value."""
+    differ = F.coalesce(F.min(c) != F.max(c), F.lit(False))
+    return differ | ((F.count_if(F.col(c).isNull()) > 0) & (F.count(c) > 0))
+
+
 def vendor_correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispenses a vendor delivered again with different content, with the
     content columns that changed. Re-sent identical rows are not corrections.
@@ -152,7 +159,7 @@ def vendor_correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in content:
         # more than one value, NULL counting as a value
         changed.append(
-            ((F.min(c) != F.max(c)) | ((F.count_if(F.col(c).isNull()) > 0) & (F.count(c) > 0))).alias(f"chg_{c}")
+            takes_several_values(c).alias(f"chg_{c}")
         )
     per_dispense = contents.groupBy("id", "vendor").agg(
         F.count(F.lit(1)).alias("versions"),
