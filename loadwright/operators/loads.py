@@ -111,6 +111,8 @@ def _swap_in(spark: SparkSession, staging: str, table: str, properties: dict[str
     spark.sql(f"ALTER TABLE {quoted(staging)} RENAME TO {quoted(table)}")
     set_table_properties(spark, table, properties)
     spark.sql(f"DROP TABLE {old}")
+    # readers resolve the name afresh, not through a cached file listing
+    spark.catalog.refreshTable(quoted(table))
 
 
 def aligned_to(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.operators.loads import replace_table
@@ -50,3 +51,20 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def blank_text_as_null(df: DataFrame) -> DataFrame:
+    """Read empty text fields as NULL, as a CSV writer without quoting would."""
+    cols = [
+        F.when(F.col(f"`{f.name}`") == "", F.lit(None)).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
+def refresh_from_csv(spark: SparkSession, path: str, table: str) -> int:
+    """Replace ``table`` with the rows of headed CSV files, types inferred from
+    the values; empty text reads as NULL. Returns rows loaded."""
+    return replace_table(blank_text_as_null(read_csv(spark, path)), table)
