@@ -115,3 +115,24 @@ def test_clusters_follow_long_chains(spark):
     comp = {r.node: r.component for r in connected_components(edges).collect()}
     assert all(comp[i] == 1 for i in range(1, 41))
     assert comp[100] == comp[101] == comp[102] == 100
+
+
+def test_pattern_counts_equal_all_pairs(spark, small_dir):
+    from collections import Counter
+
+    from loadwright.operators.linkage import candidate_pairs, score_pairs, similarity_tables
+    from loadwright.operators.match_weights import fit, pattern_counts
+
+    a_raw = spark.read.parquet(f"{small_dir}/people_a.parquet")
+    b_raw = spark.read.parquet(f"{small_dir}/people_b.parquet")
+    a, b = people_for_linkage(a_raw), people_for_linkage(b_raw)
+    sim_first, sim_last = similarity_tables(a, b)
+    scored = score_pairs(candidate_pairs(a, b, sim_first, sim_last), a, b, sim_first, sim_last)
+    got = pattern_counts(a, b, scored, sim_first, sim_last)
+    rows_a = [tuple(r) for r in a_raw.collect()]
+    rows_b = [tuple(r) for r in b_raw.collect()]
+    expected = Counter(tuple(features(x, y)) for x in rows_a for y in rows_b)
+    assert got == {p: n for p, n in expected.items() if n}
+    lam, m, u = fit(got)
+    assert 0 < lam < 0.5
+    assert all(mi > ui for mi, ui in zip(m, u))
