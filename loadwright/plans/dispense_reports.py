@@ -65,11 +65,20 @@ def status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dispense_status")
 
 
-def latest_dispenses(feed: DataFrame) -> DataFrame:
+# Columns that decide between versions tied on FEED_ORDER (re-sent copies
+# that differ by an injected NULL or a case change), compared in this order
+# with NULL lowest. ``note`` decides last, so reports that do not need it can
+# leave it unread and still pick the same version.
+FEED_TIE_BREAK = ["source", "store_code", "dispense_type", "product_code", "quantity", "amount", "dispensed_at"]
+
+
+def latest_dispenses(feed: DataFrame, with_note: bool = True) -> DataFrame:
     """Latest version of each (id, vendor); rows with a NULL id are left out.
-    Columns: the feed columns, then ``vendor``."""
-    keyed = feed.where(F.col("id").isNotNull()).withColumn("vendor", vendor_of("source"))
-    return latest_per_key(keyed, ["id", "vendor"], FEED_ORDER)
+    Columns: the feed columns, then ``vendor`` (without ``note`` when
+    ``with_note`` is False, which keeps the scan from reading it)."""
+    columns = FEED_COLUMNS if with_note else [c for c in FEED_COLUMNS if c != "note"]
+    keyed = feed.select(*columns).where(F.col("id").isNotNull()).withColumn("vendor", vendor_of("source"))
+    return latest_per_key(keyed, ["id", "vendor"], FEED_ORDER + FEED_TIE_BREAK)
 
 
 def current_statuses(status: DataFrame) -> DataFrame:
@@ -114,7 +123,7 @@ def dedupe_dispense_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_dispense_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily dispense count, amount, quantity and returns per vendor, counting
     each dispense once in its latest version."""
-    latest = latest_dispenses(feed_table(spark, tables_dir))
+    latest = latest_dispenses(feed_table(spark, tables_dir), with_note=False)
     return latest.groupBy(utc_day("dispensed_at").alias("dispense_day"), "vendor").agg(
         F.count(F.lit(1)).alias("dispenses"),
         F.sum("amount").cast("decimal(23,2)").alias("total_amount"),
@@ -127,7 +136,7 @@ def store_dispense_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly dispenses per store (latest versions) and the store's share of
     the month. The heavy mail-order store is reduced by the partial aggregate
     before the shuffle; the share window runs over the small per-store table."""
-    latest = latest_dispenses(feed_table(spark, tables_dir))
+    latest = latest_dispenses(feed_table(spark, tables_dir), with_note=False)
     per_store = latest.groupBy("store_code", utc_month("dispensed_at").alias("month")).agg(
         F.count(F.lit(1)).alias("dispenses"),
         F.sum("amount").cast("decimal(23,2)").alias("total_amount"),
@@ -357,7 +366,7 @@ def validate_dispense_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_fact_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dispense and vendor in its latest version, with the current
     status of its id; replaces the fact table."""
-    latest = latest_dispenses(feed_table(spark, tables_dir))
+    latest = latest_dispenses(feed_table(spark, tables_dir), with_note=False)
     cur = current_statuses(status_table(spark, tables_dir))
     fact = latest.join(cur, latest["id"] == cur["dispense_id"], "left").select(
         "id", "vendor", "store_code", "dispense_type", "amount", "dispensed_at",
