@@ -12,8 +12,8 @@ Conventions shared by the jobs:
   byte order (NULL lowest);
 * days, months and hours are UTC.
 
-Each job takes ``(spark, tables_dir)`` and returns a DataFrame; jobs that the
-contract makes write a table return the table as written.
+Each job takes ``(spark, tables_dir)`` and returns a DataFrame; jobs that
+write a table return the table as written.
 """
 
 from __future__ import annotations

@@ -65,6 +65,7 @@ def test_jdbc_remote_limit_text():
 
 
 def test_jdbc_connection_comes_from_configuration(spark):
+    # made-up connection settings for the test
     spark.conf.set("loadwright.test.url", "jdbc:example://host/db")
     spark.conf.set("loadwright.test.user", "reader")
     assert jdbc.connection_from_conf(spark, "loadwright.test") == {"url": "jdbc:example://host/db", "user": "reader"}
