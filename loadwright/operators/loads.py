@@ -221,13 +221,29 @@ def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
     lower_target = {c.lower() for c in target_cols}
     out_cols = target_cols + [c for c in source_cols if c.lower() not in lower_target]
 
-    s = source.select(*[F.col(f"`{c}`").alias(f"s__{c}") for c in source_cols], F.lit(True).alias("s__present"))
-    t = target.select(*[F.col(f"`{c}`").alias(f"t__{c}") for c in target_cols])
+    # Rows with a NULL key can never match: they bypass the join instead of
+    # all hashing into one partition of its shuffle.
+    s_all = source.select(*[F.col(f"`{c}`").alias(f"s__{c}") for c in source_cols], F.lit(True).alias("s__present"))
+    t_all = target.select(*[F.col(f"`{c}`").alias(f"t__{c}") for c in target_cols])
+    s_null_key = None
+    for k in keys:
+        s_null_key = F.col(f"`s__{k}`").isNull() if s_null_key is None else s_null_key | F.col(f"`s__{k}`").isNull()
+    t_null_key = None
+    for k in keys:
+        t_null_key = F.col(f"`t__{k}`").isNull() if t_null_key is None else t_null_key | F.col(f"`t__{k}`").isNull()
+    s, s_unkeyed = s_all.where(~s_null_key), s_all.where(s_null_key)
+    t, t_unkeyed = t_all.where(~t_null_key), t_all.where(t_null_key)
     cond = None
     for k in keys:
         c = t[f"t__{k}"] == s[f"s__{k}"]
         cond = c if cond is None else cond & c
     joined = t.join(s, cond, "full_outer")
+    unkeyed = t_unkeyed.select(
+        *t_unkeyed.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in s_all.schema.fields]
+    ).unionByName(
+        s_unkeyed.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in t_all.schema.fields], *s_unkeyed.columns)
+    )
+    joined = joined.unionByName(unkeyed)
     src_lookup = {c.lower(): c for c in source_cols}
     tgt_lookup = {c.lower(): c for c in target_cols}
     present = F.col("s__present").isNotNull()
