@@ -156,13 +156,14 @@ def backfill_batches(
     feed: DataFrame,
     staging: str,
     log_table: str,
-    batches_per_step: int = 1000,
+    rows_per_step: int = 20_000_000,
     after_write: Callable[[int], None] | None = None,
 ) -> int:
     """Append every batch of ``feed`` to ``staging`` exactly once, in
     ascending batch order, resuming where an earlier run stopped.
 
-    Each step appends a run of consecutive batches and then logs them as done.
+    Each step appends a run of consecutive batches holding about
+    ``rows_per_step`` rows (at least one batch) and then logs them as done.
     On start, rows of batches the log does not list can only come from a step
     stopped between its write and its log rows; they are removed first (the
     staging table is rewritten without them), so a restart neither repeats nor
@@ -182,25 +183,23 @@ def backfill_batches(
             replace_table(current.join(done, "batch_id", "left_semi"), staging)
     pending = feed.join(done, "batch_id", "left_anti")
     counts = pending.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
-    order = Window.orderBy("batch_id")
+    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     # one row per delivered batch: the step plan is small next to the rows
     ensure_checkpoint_dir(spark)
     steps = counts.withColumn(
-        "step", F.floor((F.row_number().over(order) - 1) / F.lit(batches_per_step))
+        "step", F.floor(F.coalesce(F.sum("rows_added").over(before), F.lit(0)) / F.lit(rows_per_step))
     ).checkpoint(eager=True)
-    last = steps.agg(F.max("step")).first()[0]
-    if last is None:
-        return 0
-    for step in range(int(last) + 1):
+    planned = [r["step"] for r in steps.select("step").distinct().orderBy("step").collect()]
+    for number, step in enumerate(planned):
         mine = steps.where(F.col("step") == step).select("batch_id", "rows_added")
         rows = pending.join(mine.select("batch_id"), "batch_id", "left_semi").select(*feed.columns)
         append_table(rows, staging)
         if after_write is not None:
-            after_write(step)
+            after_write(number)
         mine.withColumn("loaded_at", F.current_timestamp()).write.format("parquet").mode("append").saveAsTable(
             quoted(log_table)
         )
-    return int(last) + 1
+    return len(planned)
 
 
 def resume_dispense_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,11 +25,11 @@ def test_backfill_survives_a_stop_between_write_and_log(spark, ws, small_dir):
             raise Stop()
 
     with pytest.raises(Stop):
-        dispense_staging.backfill_batches(feed, staging, log, batches_per_step=50, after_write=stop_after_second_write)
+        dispense_staging.backfill_batches(feed, staging, log, rows_per_step=500, after_write=stop_after_second_write)
     # the second step's rows are written but not logged: the restart must not repeat them
-    dispense_staging.backfill_batches(feed, staging, log, batches_per_step=50)
+    dispense_staging.backfill_batches(feed, staging, log, rows_per_step=500)
     # a further run finds nothing to do
-    assert dispense_staging.backfill_batches(feed, staging, log, batches_per_step=50) == 0
+    assert dispense_staging.backfill_batches(feed, staging, log, rows_per_step=500) == 0
     got = spark.table(quoted(staging)).select(*feed.columns).collect()
     assert as_multiset(got) == as_multiset(feed.collect())
     logged = spark.table(quoted(log))
