@@ -275,23 +275,23 @@ def dispense_fulfilment_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def status_transition_counts(spark: SparkSession, tables_dir: str, hot_threshold: int | None = None) -> DataFrame:
     """How often each status label follows another within a dispense.
 
-    Exact copies count once. One shuffle by dispense id serves both the copy
-    removal and the ordered window.
+    Exact copies count once (removed by an aggregate, map-side first). The
+    ordered pairs come from ``consecutive_pairs``, which splits a dispense
+    with very many status rows across tasks instead of ordering it in one.
     """
+    from loadwright.operators.sequences import DEFAULT_HOT_THRESHOLD, consecutive_pairs
+
     status = status_table(spark, tables_dir).where(F.col("dispense_id").isNotNull())
-    rows = status.repartition("dispense_id").dropDuplicates().withColumn("label", normalized("status"))
-    w = Window.partitionBy("dispense_id").orderBy(
-        F.col("updated_at").asc(), F.col("status_id").asc_nulls_first(), F.col("label").asc_nulls_first()
+    rows = status.dropDuplicates().select(
+        "dispense_id", "updated_at", "status_id", normalized("status").alias("label")
     )
-    pairs = rows.select(
-        F.col("label").alias("from_status"),
-        F.lead("label").over(w).alias("to_status"),
-        F.lead(F.lit(True)).over(w).alias("has_next"),
+    pairs = consecutive_pairs(
+        rows, "dispense_id", ["updated_at", "status_id"], "label", hot_threshold or DEFAULT_HOT_THRESHOLD
     )
-    return pairs.where(F.col("has_next")).groupBy("from_status", "to_status").agg(
+    return pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
 

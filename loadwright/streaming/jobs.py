@@ -136,25 +136,21 @@ def hourly_counts(stream: DataFrame, lateness: str = "61 days") -> DataFrame:
 
 
 def stream_hourly_counts_job(
-    spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, schema: T.StructType, base: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Maintain ``table`` with the updated windows of every micro-batch. The
-    counts are totals, so replacing a window's row is idempotent."""
+    """Maintain hourly counts per vendor. Each micro-batch appends only the
+    windows it changed (with their new totals) to its own epoch folder, so the
+    work per batch does not grow with the history; the current table is each
+    window's row from the latest epoch that touched it."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        spark_ = batch.sparkSession
-        if table_exists(spark_, table):
-            old = spark_.table(quoted(table))
-            kept = old.join(batch.select("hour_start", "vendor"), [old["hour_start"] == batch["hour_start"], old["vendor"].eqNullSafe(batch["vendor"])], "left_anti")
-            replace_table(kept.unionByName(batch), table)
-        else:
-            replace_table(batch, table)
+        write_epoch(batch.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")), base, epoch_id)
 
     run(hourly_counts(arriving(spark, landing, schema, files_per_batch)), checkpoint, sink, output_mode="update")
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    spark.catalog.refreshTable(quoted(table))
-    return spark.table(quoted(table))
+    updates = read_epochs(spark, base, HOURLY_SCHEMA + ", epoch bigint")
+    return latest_per_key(updates, ["hour_start", "vendor"], ["epoch"]).select(
+        "hour_start", "vendor", "rows", "total_amount"
+    )
 
 
 # --------------------------------------------------------------------------- documents

@@ -114,3 +114,24 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = physical(dispense_reports.late_arrivals_report(spark, small_dir))
     read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "note" not in read_schema and "product_code" not in read_schema
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_transitions_same_when_every_dispense_is_hot(spark, request, folder):
+    from loadwright.plans import dispense_reports
+
+    tables = request.getfixturevalue(folder)
+    plain = sorted((tuple(r) for r in dispense_reports.status_transition_counts(spark, tables).collect()), key=repr)
+    split = sorted(
+        (tuple(r) for r in dispense_reports.status_transition_counts(spark, tables, hot_threshold=1).collect()), key=repr
+    )
+    assert plain == split
+
+
+def test_consecutive_pairs_across_chunks(spark):
+    from loadwright.operators.sequences import consecutive_pairs
+
+    rows = spark.createDataFrame([(1, i, str(i)) for i in range(200)] + [(2, 0, "a")], "k long, t long, v string")
+    pairs = consecutive_pairs(rows, "k", ["t"], "v", hot_threshold=10)
+    got = sorted((r.from_value, r.to_value) for r in pairs.collect())
+    assert got == sorted((str(i), str(i + 1)) for i in range(199))
