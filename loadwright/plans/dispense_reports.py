@@ -207,6 +207,26 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def vendor_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly delivery lag per vendor: how long rows take from dispensing to
+    arrival. Every delivered row counts, copies included (each copy is a
+    delivery). Month is the UTC month of arrival; the median and 90th
+    percentile of the lag come from a Greenwald-Khanna sketch (rank error at
+    most 1/10000 of the count), the mean, maximum and late share (more than
+    48 hours) are exact."""
+    feed = feed_table(spark, tables_dir)
+    lag = hours_between("dispensed_at", "received_at")
+    q = F.percentile_approx(lag, [0.5, 0.9], 10000)
+    return feed.groupBy(vendor_of("source").alias("vendor"), utc_month("received_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(lag).alias("mean_lag_hours"),
+        q[0].alias("p50_lag_hours"),
+        q[1].alias("p90_lag_hours"),
+        F.max(lag).alias("max_lag_hours"),
+        (F.count_if(lag > 48) / F.count(F.lit(1))).alias("late_share"),
+    )
+
+
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULL rows and exact distinct values of every feed column, in one
     aggregate over the table."""

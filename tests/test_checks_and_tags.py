@@ -97,3 +97,26 @@ def test_estimates_within_bounds(spark, sf_dir):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert sum(x <= v for x in values) >= (q - 0.01) * n
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * n
+
+
+def test_vendor_arrival_lag_against_exact_values(spark, small_dir):
+    from loadwright.plans import dispense_reports as d
+
+    feed = spark.read.parquet(f"{small_dir}/dispense_feed.parquet")
+    lags = {}
+    for r in feed.select(
+        F.lower(F.trim("source")).alias("v"),
+        F.date_trunc("month", "received_at").cast("date").alias("m"),
+        ((F.unix_micros("received_at") - F.unix_micros("dispensed_at")) / 3.6e9).alias("h"),
+    ).collect():
+        lags.setdefault((r.v, r.m), []).append(r.h)
+    for r in d.vendor_arrival_lag(spark, small_dir).collect():
+        values = sorted(lags[(r.vendor, r.month)])
+        n = len(values)
+        assert r.rows == n
+        assert r.max_lag_hours == pytest.approx(values[-1])
+        assert r.mean_lag_hours == pytest.approx(sum(values) / n)
+        assert r.late_share == pytest.approx(sum(v > 48 for v in values) / n)
+        for q, v in ((0.5, r.p50_lag_hours), (0.9, r.p90_lag_hours)):
+            assert sum(x <= v for x in values) >= (q - 0.01) * n
+            assert sum(x >= v for x in values) >= (1 - q - 0.01) * n
