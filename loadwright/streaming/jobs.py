@@ -56,8 +56,9 @@ def run(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append", a
 # --------------------------------------------------------------------------- append
 
 
-def append_sink(staging_base: str, log_base: str, staging_table: str | None = None):
-    """Micro-batch sink: append the rows unchanged and log rows per batch."""
+def append_sink(staging_base: str, log_base: str, staging_table: str | None = None, log_table: str | None = None):
+    """Micro-batch sink: append the rows unchanged and log rows per batch. The
+    folders are registered as catalog tables on the first micro-batch."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -65,21 +66,31 @@ def append_sink(staging_base: str, log_base: str, staging_table: str | None = No
 
         obs = Observation(f"epoch_{epoch_id}")
         write_epoch(batch.observe(obs, F.count(F.lit(1)).alias("rows")), staging_base, epoch_id)
-        if staging_table:
-            register_table(spark, staging_table, staging_base, batch.schema)
         rows = int(obs.get.get("rows", 0) or 0)
         log = spark.createDataFrame([(int(epoch_id), rows, dt.datetime.now(dt.timezone.utc))], STREAM_LOG_SCHEMA)
         write_epoch(log, log_base, epoch_id)
+        if staging_table:
+            register_table(spark, staging_table, staging_base, batch.schema)
+        if log_table:
+            register_table(spark, log_table, log_base, STREAM_LOG_SCHEMA)
 
     return sink
 
 
 def stream_append(
-    spark: SparkSession, landing: str, schema: T.StructType, base: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    base: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    staging_table: str | None = None,
+    log_table: str | None = None,
 ) -> DataFrame:
     """Append arriving rows to the staging folder ``base``/rows, logging rows
     per micro-batch under ``base``/log. Returns the staging rows."""
-    run(arriving(spark, landing, schema, files_per_batch), checkpoint, append_sink(f"{base}/rows", f"{base}/log"))
+    sink = append_sink(f"{base}/rows", f"{base}/log", staging_table, log_table)
+    run(arriving(spark, landing, schema, files_per_batch), checkpoint, sink)
     return read_epochs(spark, f"{base}/rows", schema)
 
 

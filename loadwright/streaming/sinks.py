@@ -25,9 +25,10 @@ def write_epoch(df: DataFrame, base: str, epoch_id: int) -> None:
 
 def read_epochs(spark: SparkSession, base: str, schema: T.StructType | str) -> DataFrame:
     """All rows written so far (empty before the first micro-batch)."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(
-        base
-    ) if _exists(spark, base) else spark.createDataFrame([], schema)
+    if not _exists(spark, base):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return reader.parquet(base)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -6,7 +6,6 @@ import functools
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadwright.functions.similarity import jaro_winkler
 from loadwright.operators.linkage import FEATURES, link_records, people_for_linkage

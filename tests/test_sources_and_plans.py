@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadwright.operators.loads import quoted
 from loadwright.sources import files, jdbc, tables
