@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from loadwright.functions.columns import col_, utc_day
 from loadwright.operators.loads import append_table, quoted, table_exists
-from loadwright.workspace import ensure_checkpoint_dir
+from loadwright.workspace import materialize
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -154,8 +154,7 @@ def ingest_audited_backfill(
         .alias("target_count"),
     )
     # the audit reads the target as it was: fix it before the target changes
-    ensure_checkpoint_dir(spark)
-    audit = audit.checkpoint(eager=True)
+    audit = materialize(audit)
     stamps = audit.select(batch_column, F.col("audit_datetime").alias(LOAD_STAMP))
     stamped = rows.join(stamps, batch_column, "inner").select(*rows.columns, LOAD_STAMP)
     append_table(stamped, target)

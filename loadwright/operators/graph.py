@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.workspace import ensure_checkpoint_dir
+from loadwright.workspace import materialize
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -55,12 +55,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
     Returns columns ``node`` and ``component``.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = _canonical(edges, src, dst).checkpoint(eager=True)
+    current = materialize(_canonical(edges, src, dst))
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = materialize(_small_star(_large_star(current)))
         # one job: an edge present on one side only means the graph changed
         diff = nxt.withColumn("new", F.lit(True)).join(
             current.withColumn("old", F.lit(True)), ["lo", "hi"], "full_outer"

@@ -171,7 +171,7 @@ def backfill_batches(
     with the step number after each data write. Returns the steps run.
     """
     from loadwright.operators.loads import replace_table
-    from loadwright.workspace import ensure_checkpoint_dir
+    from loadwright.workspace import materialize
 
     spark = feed.sparkSession
     if not table_exists(spark, log_table):
@@ -185,10 +185,11 @@ def backfill_batches(
     counts = pending.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
     before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     # one row per delivered batch: the step plan is small next to the rows
-    ensure_checkpoint_dir(spark)
-    steps = counts.withColumn(
-        "step", F.floor(F.coalesce(F.sum("rows_added").over(before), F.lit(0)) / F.lit(rows_per_step))
-    ).checkpoint(eager=True)
+    steps = materialize(
+        counts.withColumn(
+            "step", F.floor(F.coalesce(F.sum("rows_added").over(before), F.lit(0)) / F.lit(rows_per_step))
+        )
+    )
     planned = [r["step"] for r in steps.select("step").distinct().orderBy("step").collect()]
     for number, step in enumerate(planned):
         mine = steps.where(F.col("step") == step).select("batch_id", "rows_added")

@@ -19,7 +19,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -79,3 +79,20 @@ def new_workspace(spark: SparkSession, purpose: str) -> Workspace:
     location = f"{base}/loadwright/{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return Workspace(name, location)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it back, cutting the lineage.
+
+    The frame is persisted while it is checkpointed: a checkpoint is written by
+    a second pass over its input, which would otherwise recompute it.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
