@@ -63,7 +63,8 @@ def load_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variance_by_table(history: DataFrame) -> DataFrame:
     """Per table: rows of the two newest loads (one load compares with itself),
-    the percentage change, the failure count and its grade."""
+    the percentage change and the failure count (``grade`` turns it into a
+    verdict)."""
     top2 = ranked_loads(history).where(F.col("load_rank") <= 2)
     per_table = top2.groupBy("table_name").agg(
         F.max(F.when(F.col("load_rank") == 1, F.col("added_rows"))).alias("latest_rows"),
@@ -78,6 +79,18 @@ def variance_by_table(history: DataFrame) -> DataFrame:
     )
 
 
+def variance_failure_rows(variances: DataFrame) -> DataFrame:
+    """The failures of the variance check as rows, one per element of
+    ``sequence(1, n)`` with n the percentage rounded to an integer (a sequence
+    counts down when n < 1). Their number per table equals ``failures``; a
+    table with an unknown change yields no rows. Columns: table_name,
+    change_pct, generated_record."""
+    n = F.round(F.col("change_pct"), 0).cast("int")
+    return variances.where(F.col("change_pct").isNotNull()).select(
+        "table_name", "change_pct", F.explode(F.sequence(F.lit(1), n)).alias("generated_record")
+    )
+
+
 def grade(failures, warn_above=5, error_above=10) -> F.Column:
     """'error' when failures are unknown or above ``error_above``, 'warn' above
     ``warn_above``, else 'pass'."""

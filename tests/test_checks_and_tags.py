@@ -120,3 +120,40 @@ def test_vendor_arrival_lag_against_exact_values(spark, small_dir):
         for q, v in ((0.5, r.p50_lag_hours), (0.9, r.p90_lag_hours)):
             assert sum(x <= v for x in values) >= (q - 0.01) * n
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * n
+
+
+@pytest.mark.parametrize(
+    "previous, latest, pct, failures, status",
+    [
+        (None, 6, "0.00", 2, "pass"),
+        (100, 100, "0.00", 2, "pass"),
+        (100, 105, "5.00", 5, "pass"),
+        (200, 211, "5.50", 6, "warn"),
+        (100, 110, "10.00", 10, "warn"),
+        (100, 111, "11.00", 11, "error"),
+        (100, 97, "-3.00", 5, "pass"),
+        (100, 96, "-4.00", 6, "warn"),
+        (100, 92, "-8.00", 10, "warn"),
+        (100, 91, "-9.00", 11, "error"),
+        (0, 5, None, None, "error"),
+    ],
+)
+def test_variance_grades_and_rows(spark, previous, latest, pct, failures, status):
+    from decimal import Decimal
+
+    from loadwright.plans.load_history import grade, variance_by_table, variance_failure_rows
+
+    # made-up load history of one table
+    loads = [(1, dt.datetime(2025, 1, 2), latest)]
+    if previous is not None:
+        loads.append((2, dt.datetime(2025, 1, 1), previous))
+    history = spark.createDataFrame(
+        [("db.t", sid, at, rows) for sid, at, rows in loads],
+        "table_name string, snapshot_id long, committed_at timestamp, added_rows long",
+    )
+    v = variance_by_table(history).withColumn("status", grade("failures"))
+    row = v.first()
+    assert row.change_pct == (Decimal(pct) if pct is not None else None)
+    assert row.failures == failures
+    assert row.status == status
+    assert variance_failure_rows(v).count() == (failures or 0)
