@@ -108,7 +108,7 @@ def stage_batches(
     return added
 
 
-def _checks_config(spark: SparkSession, tables_dir: str) -> list[Check]:
+def staging_check_rules(spark: SparkSession, tables_dir: str) -> list[Check]:
     from loadwright.plans.checks import configured_checks
 
     return [c for c in configured_checks(spark, tables_dir) if c.check_name in ("unique", "not_null")]
@@ -128,7 +128,7 @@ def stage_vendor_dispense(spark: SparkSession, tables_dir: str, vendor: str = DE
             ws.table("load_log"),
             ws.table("check_results"),
             read_table(spark, tables_dir, "tag_rules"),
-            _checks_config(spark, tables_dir),
+            staging_check_rules(spark, tables_dir),
         )
     except CheckSuiteFailed:
         pass
@@ -273,7 +273,7 @@ def main(argv: list[str] | None = None) -> None:
         f"{db}.load_log",
         f"{db}.check_results",
         read_table(spark, args.tables, "tag_rules"),
-        _checks_config(spark, args.tables),
+        staging_check_rules(spark, args.tables),
         batch_ids=[int(b) for b in args.batch_ids.split(",") if b],
     )
 
