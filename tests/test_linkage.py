@@ -135,3 +135,20 @@ def test_pattern_counts_equal_all_pairs(spark, small_dir):
     lam, m, u = fit(got)
     assert 0 < lam < 0.5
     assert all(mi > ui for mi, ui in zip(m, u))
+
+
+def test_similar_values_with_quotes_and_accents(spark):
+    from loadwright.operators.linkage import similar_value_pairs
+
+    # made-up last names with characters that need escaping in SQL text
+    left = spark.createDataFrame([("O'Brien",), ("Back\\slash",), ("Müller",), ("Smith",)], "value string")
+    right = spark.createDataFrame([("O'Brian",), ("Back\\slush",), ("Muller",), ("Smyth",)], "value string")
+    got = {(r.lv, r.rv) for r in similar_value_pairs(left, right).collect()}
+    expected = set()
+    for (a,) in left.collect():
+        for (b,) in right.collect():
+            hits = name_hits(a, b)
+            if any(hits):
+                expected.add((a, b))
+    assert got == expected
+    assert ("O'Brien", "O'Brian") in got
