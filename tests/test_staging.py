@@ -62,12 +62,9 @@ def test_stage_vendor_batches_one_run_per_batch(spark, ws, small_dir):
     ]
     staging = ws.table("dispense_stg_ravenrx")
     for b in batches[:3]:
-        try:
-            dispense_staging.stage_batches(
-                feed, "ravenrx", staging, ws.table("log"), ws.table("results"), rules, [], batch_ids=[b]
-            )
-        except Exception:
-            raise
+        dispense_staging.stage_batches(
+            feed, "ravenrx", staging, ws.table("log"), ws.table("results"), rules, [], batch_ids=[b]
+        )
     expected = dispense_staging.vendor_rows(feed, "ravenrx").where(F.col("batch_id").isin(batches[:3]))
     assert as_multiset(spark.table(quoted(staging)).collect()) == as_multiset(expected.collect())
     assert load_log(spark, ws.table("log")).count() == 3
@@ -82,3 +79,28 @@ def test_cursor_keeps_rows_at_or_after_mark(spark, ws):
     assert dispense_staging.since_high_water_mark(src, target, "id").count() == 3
     replace_table(spark.createDataFrame([(1,), (2,)], "id int"), target)
     assert sorted(r.id for r in dispense_staging.since_high_water_mark(src, target, "id").collect()) == [2, 3]
+
+
+def test_staging_checks_write_verdicts_then_fail(spark, ws, small_dir):
+    from loadwright.operators.quality import Check, CheckSuiteFailed
+
+    feed = spark.read.parquet(f"{small_dir}/dispense_feed.parquet")
+    rules = spark.read.parquet(f"{small_dir}/tag_rules.parquet")
+    checks = [
+        Check("dispense_feed", "id", "unique", "error"),
+        Check("dispense_feed", "source", "not_null", "warn"),
+    ]
+    staging = ws.table("dispense_stg_ravenrx")
+    rows = dispense_staging.vendor_rows(feed, "ravenrx")
+    repeated = rows.where("id is not null").groupBy("id").count().where("count > 1").count()
+    if repeated:
+        with pytest.raises(CheckSuiteFailed) as failed:
+            dispense_staging.stage_batches(feed, "ravenrx", staging, ws.table("log"), ws.table("results"), rules, checks)
+        verdicts = {r.check_name: r for r in failed.value.verdicts.collect()}
+    else:
+        dispense_staging.stage_batches(feed, "ravenrx", staging, ws.table("log"), ws.table("results"), rules, checks)
+        verdicts = {r.check_name: r for r in spark.table(quoted(ws.table("results"))).collect()}
+    assert verdicts["unique"].failures == repeated
+    assert verdicts["not_null"].failures == 0
+    assert verdicts["not_null"].status == "pass"
+    assert spark.table(quoted(staging)).count() == rows.count()
