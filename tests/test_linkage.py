@@ -152,3 +152,28 @@ def test_similar_values_with_quotes_and_accents(spark):
                 expected.add((a, b))
     assert got == expected
     assert ("O'Brien", "O'Brian") in got
+
+
+def test_clusters_are_components_of_links_and_duplicates(spark, small_dir):
+    a = [tuple(r) for r in spark.read.parquet(f"{small_dir}/people_a.parquet").collect()]
+    b = [tuple(r) for r in spark.read.parquet(f"{small_dir}/people_b.parquet").collect()]
+    edges = [(p[0], p[1]) for p in brute_force(a, b)] + [(p[0], p[1]) for p in brute_force(a, a, within=True)]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for x, y in edges:
+        rx, ry = find(x), find(y)
+        if rx != ry:
+            parent[max(rx, ry)] = min(rx, ry)
+    members = {}
+    for node in {n for e in edges for n in e}:
+        members.setdefault(find(node), []).append(node)
+    expected = {n: (min(m), len(m)) for m in members.values() for n in m}
+    got = {r.person_id: (r.cluster_id, r.cluster_size) for r in people_jobs.link_people_clusters(spark, small_dir).collect()}
+    assert got == expected
