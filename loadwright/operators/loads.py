@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -189,6 +190,10 @@ def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | None =
     return _observed_rows(obs)
 
 
+def _any_null(prefix: str, keys: Sequence[str]):
+    return reduce(lambda x, y: x | y, [F.col(f"`{prefix}{k}`").isNull() for k in keys])
+
+
 def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
     """Upsert ``source`` into ``table`` by ``keys``.
 
@@ -209,9 +214,7 @@ def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
         return replace_table(source, table)
 
     target = spark.table(quoted(table))
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
+    not_null = reduce(lambda x, y: x & y, [F.col(f"`{k}`").isNotNull() for k in keys])
     repeated = source.where(not_null).groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     if not repeated.join(target.select(*keys), keys, "left_semi").isEmpty():
         raise MergeConflict(f"several source rows match one row of {table} on {keys}")
@@ -225,18 +228,11 @@ def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
     # all hashing into one partition of its shuffle.
     s_all = source.select(*[F.col(f"`{c}`").alias(f"s__{c}") for c in source_cols], F.lit(True).alias("s__present"))
     t_all = target.select(*[F.col(f"`{c}`").alias(f"t__{c}") for c in target_cols])
-    s_null_key = None
-    for k in keys:
-        s_null_key = F.col(f"`s__{k}`").isNull() if s_null_key is None else s_null_key | F.col(f"`s__{k}`").isNull()
-    t_null_key = None
-    for k in keys:
-        t_null_key = F.col(f"`t__{k}`").isNull() if t_null_key is None else t_null_key | F.col(f"`t__{k}`").isNull()
+    s_null_key = _any_null("s__", keys)
+    t_null_key = _any_null("t__", keys)
     s, s_unkeyed = s_all.where(~s_null_key), s_all.where(s_null_key)
     t, t_unkeyed = t_all.where(~t_null_key), t_all.where(t_null_key)
-    cond = None
-    for k in keys:
-        c = t[f"t__{k}"] == s[f"s__{k}"]
-        cond = c if cond is None else cond & c
+    cond = reduce(lambda x, y: x & y, [t[f"`t__{k}`"] == s[f"`s__{k}`"] for k in keys])
     joined = t.join(s, cond, "full_outer")
     unkeyed = t_unkeyed.select(
         *t_unkeyed.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in s_all.schema.fields]
