@@ -35,12 +35,18 @@ def consecutive_pairs(
     order: Sequence[str],
     value: str,
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """(from_value, to_value) for every pair of consecutive rows of a key,
-    rows ordered by ``order`` ascending with NULL first, then ``value``."""
+    rows ordered by ``order`` ascending with NULL first, then ``value``.
+
+    ``sizes`` (key, n) may give an upper bound of each key's row count from a
+    cheaper source (say, before copies are removed); by default the rows are
+    counted."""
     sort_cols = list(order) + [value]
     order_exprs = [F.col(c).asc_nulls_first() for c in sort_cols]
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    if sizes is None:
+        sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     hot = sizes.where(F.col("n") > hot_threshold).select(key)
     if hot.isEmpty():
         return _pairs_in_window(rows, [key], order_exprs, value)

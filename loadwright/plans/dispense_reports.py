@@ -308,8 +308,10 @@ def status_transition_counts(spark: SparkSession, tables_dir: str, hot_threshold
     rows = status.dropDuplicates().select(
         "dispense_id", "updated_at", "status_id", normalized("status").alias("label")
     )
+    # rows per id before copies are removed: an upper bound, one cheap aggregate
+    sizes = status.groupBy("dispense_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = consecutive_pairs(
-        rows, "dispense_id", ["updated_at", "status_id"], "label", hot_threshold or DEFAULT_HOT_THRESHOLD
+        rows, "dispense_id", ["updated_at", "status_id"], "label", hot_threshold or DEFAULT_HOT_THRESHOLD, sizes
     )
     return pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
