@@ -44,7 +44,9 @@ def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def is_one_object(body) -> Column:
     """The text is a single complete JSON object (nothing after it)."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}")
+    # JSON allows space, tab, CR and LF around a value
+    trimmed = F.regexp_replace(body, r"[ \t\r\n]+$", "")
+    return F.json_object_keys(body).isNotNull() & trimmed.endswith("}")
 
 
 def with_parsed(raw: DataFrame) -> DataFrame:

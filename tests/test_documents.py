@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from loadwright.plans import org_documents
 
 # made-up documents for the test, including broken ones
@@ -14,6 +16,7 @@ BODIES = [
     (4, '{"company": "B", "founded": 1999, "departments": null}'),
     (5, '{"company": "C"} trailing'),
     (6, '{\n  "company": "D",\n  "departments": []\n}'),
+    (7, '{"company": "E"}\n\t '),
 ]
 
 
@@ -30,7 +33,7 @@ def payloads(spark):
 def test_parsed_and_quarantined(spark, ws):
     target, quarantine = ws.table("docs"), ws.table("bad")
     good, bad = org_documents.ingest_documents(payloads(spark), target, quarantine)
-    assert (good, bad) == (3, 3)
+    assert (good, bad) == (4, 3)
     assert sorted(r.payload_id for r in spark.table(quarantine).collect()) == [2, 3, 5]
     docs = {r.payload_id: r for r in spark.table(target).collect()}
     assert docs[4].company == "B" and docs[4].departments is None
@@ -47,3 +50,20 @@ def test_members_positions_and_counts(spark):
         (1, 1, 1, 1, 1),
         (1, 1, 1, 2, None),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_parsed_bodies_are_exactly_the_json_objects(spark, request, folder):
+    import json
+
+    tables = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{tables}/org_payloads.parquet").select("payload_id", "body").collect()
+    expected = set()
+    for r in rows:
+        try:
+            if isinstance(json.loads(r.body), dict):
+                expected.add(r.payload_id)
+        except ValueError:
+            pass
+    docs = org_documents.parsed_documents(org_documents.payloads(spark, tables))
+    assert {r.payload_id for r in docs.select("payload_id").collect()} == expected
