@@ -67,3 +67,40 @@ def test_parsed_bodies_are_exactly_the_json_objects(spark, request, folder):
             pass
     docs = org_documents.parsed_documents(org_documents.payloads(spark, tables))
     assert {r.payload_id for r in docs.select("payload_id").collect()} == expected
+
+
+def _walk_members(rows):
+    """Brute-force flattening of the parsed documents with Python's json."""
+    import json
+
+    def as_list(v):
+        return v if isinstance(v, list) else []
+
+    def as_id(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 else None
+
+    out = set()
+    for r in rows:
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        for di, d in enumerate(as_list(doc.get("departments")), 1):
+            for ti, team in enumerate(as_list((d or {}).get("teams")), 1):
+                for mi, m in enumerate(as_list((team or {}).get("members")), 1):
+                    m = m or {}
+                    out.add((r.payload_id, di, ti, mi, as_id(m.get("id")), m.get("name")))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_flattened_members_equal_a_python_walk(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{tables}/org_payloads.parquet").select("payload_id", "body").collect()
+    got = {
+        (x.payload_id, x.dept_pos, x.team_pos, x.member_pos, x.member_id, x.member_name)
+        for x in org_documents.flatten_org_members(spark, tables).collect()
+    }
+    assert got == _walk_members(rows)
