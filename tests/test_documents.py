@@ -104,3 +104,55 @@ def test_flattened_members_equal_a_python_walk(spark, request, folder):
         for x in org_documents.flatten_org_members(spark, tables).collect()
     }
     assert got == _walk_members(rows)
+
+
+def _documents(rows):
+    import json
+
+    for r in rows:
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            yield r.payload_id, doc
+
+
+def _items(v):
+    return [x or {} for x in v] if isinstance(v, list) else []
+
+
+def _member_id(v):
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_skill_counts_and_headcount_equal_a_python_walk(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{tables}/org_payloads.parquet").select("payload_id", "body").collect()
+    skills, heads = {}, {}
+    for pid, doc in _documents(rows):
+        company = doc.get("company")
+        if "departments" in doc and not isinstance(doc["departments"], (list, type(None))):
+            continue
+        for d in _items(doc.get("departments")):
+            h = heads.setdefault((company, d.get("name")), (set(), set(), set()))
+            h[2].add(pid)
+            for team in _items(d.get("teams")):
+                if team.get("name") is not None:
+                    h[1].add(team["name"])
+                for m in _items(team.get("members")):
+                    mid = _member_id(m.get("id"))
+                    if mid is None:
+                        continue
+                    h[0].add(mid)
+                    for s in m.get("skills") or []:
+                        if s is not None:
+                            skills.setdefault((company, s), set()).add(mid)
+    got_skills = {(r.company, r.skill): r.members for r in org_documents.org_skill_counts(spark, tables).collect()}
+    assert got_skills == {k: len(v) for k, v in skills.items()}
+    got_heads = {
+        (r.company, r.department): (r.members, r.teams, r.payloads)
+        for r in org_documents.department_headcount(spark, tables).collect()
+    }
+    assert got_heads == {k: (len(a), len(b), len(c)) for k, (a, b, c) in heads.items()}
