@@ -177,3 +177,19 @@ def test_clusters_are_components_of_links_and_duplicates(spark, small_dir):
     expected = {n: (min(m), len(m)) for m in members.values() for n in m}
     got = {r.person_id: (r.cluster_id, r.cluster_size) for r in people_jobs.link_people_clusters(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_best_match_per_person_equals_brute_force(spark, small_dir):
+    a = [tuple(r) for r in spark.read.parquet(f"{small_dir}/people_a.parquet").collect()]
+    b = [tuple(r) for r in spark.read.parquet(f"{small_dir}/people_b.parquet").collect()]
+    best = {}
+    for left, right, *feats in brute_force(a, b):
+        score = sum(feats)
+        count = best.get(left, (None, None, 0))[2] + 1
+        current = best.get(left)
+        if current is None or (score, -right) > (current[1], -current[0]):
+            best[left] = (right, score, count)
+        else:
+            best[left] = (current[0], current[1], count)
+    got = {r.left_id: (r.right_id, r.score, r.candidates) for r in people_jobs.best_match_per_person(spark, small_dir).collect()}
+    assert got == best
