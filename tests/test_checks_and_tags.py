@@ -157,3 +157,59 @@ def test_variance_grades_and_rows(spark, previous, latest, pct, failures, status
     assert row.failures == failures
     assert row.status == status
     assert variance_failure_rows(v).count() == (failures or 0)
+
+
+def _variance_failures(tables_dir, table_name):
+    import pandas as pd
+
+    commits = pd.read_parquet(f"{tables_dir}/load_commits.parquet")
+    manifests = pd.read_parquet(f"{tables_dir}/load_manifests.parquet")
+    added = manifests.assign(n=manifests.added_rows_count.fillna(0)).groupby("added_snapshot_id").n.sum()
+    mine = commits[commits.table_name == table_name].copy()
+    if mine.empty:
+        return 0
+    mine["rows"] = mine.snapshot_id.map(added).fillna(0).astype(int)
+    mine = mine.sort_values(["committed_at", "snapshot_id"], ascending=False)
+    latest = int(mine.rows.iloc[0])
+    previous = int(mine.rows.iloc[1]) if len(mine) > 1 else latest
+    if previous == 0:
+        return 2 if latest == 0 else None
+    from decimal import ROUND_HALF_UP, Decimal
+
+    pct = (Decimal(100 * (latest - previous)) / Decimal(previous)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    n = int(pct.quantize(Decimal("1"), ROUND_HALF_UP))
+    return n if n >= 1 else 2 - n
+
+
+def test_check_suite_equals_pandas(spark, sf_dir):
+    import pandas as pd
+
+    rules = pd.read_parquet(f"{sf_dir}/check_rules.parquet")
+    expected = {}
+    for r in rules.itertuples():
+        if r.check_name == "append_variance":
+            failures = _variance_failures(sf_dir, r.table_name)
+        else:
+            col = pd.read_parquet(f"{sf_dir}/{r.table_name}.parquet", columns=[r.column_name])[r.column_name]
+            if r.check_name == "unique":
+                counts = col.dropna().value_counts()
+                failures = int((counts > 1).sum())
+            else:
+                failures = int(col.isna().sum())
+        warn = 0 if pd.isna(r.warn_above) else int(r.warn_above)
+        error = 0 if pd.isna(r.error_above) else int(r.error_above)
+        if failures is None:
+            status = "error"
+        elif r.severity == "error" and failures > error:
+            status = "error"
+        elif failures > warn:
+            status = "warn"
+        else:
+            status = "pass"
+        column = None if r.column_name is None or pd.isna(r.column_name) else r.column_name
+        expected[(r.table_name, column, r.check_name)] = (r.severity, failures, status)
+    got = {
+        (r.table_name, r.column_name, r.check_name): (r.severity, r.failures, r.status)
+        for r in checks.run_check_suite(spark, sf_dir).collect()
+    }
+    assert got == expected
