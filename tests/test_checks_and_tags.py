@@ -213,3 +213,19 @@ def test_check_suite_equals_pandas(spark, sf_dir):
         for r in checks.run_check_suite(spark, sf_dir).collect()
     }
     assert got == expected
+
+
+def test_top_stores_equal_pandas(spark, sf_dir):
+    import pandas as pd
+
+    from loadwright.plans import dispense_reports as d
+
+    feed = pd.read_parquet(f"{sf_dir}/dispense_feed.parquet", columns=["store_code", "dispensed_at"])
+    feed = feed[feed.store_code.notna()]
+    feed["month"] = feed.dispensed_at.dt.tz_convert("UTC").dt.tz_localize(None).dt.to_period("M").dt.start_time.dt.date
+    counts = feed.groupby(["month", "store_code"]).size().reset_index(name="n")
+    counts = counts.sort_values(["month", "n", "store_code"], ascending=[True, False, True])
+    counts["rank"] = counts.groupby("month").cumcount() + 1
+    expected = {(r.month, r.store_code): (float(r.n), r.rank) for r in counts[counts["rank"] <= 10].itertuples()}
+    got = {(r.month, r.store_code): (r.approx_rows, r.rank) for r in d.approx_top_stores(spark, sf_dir).collect()}
+    assert got == expected
