@@ -104,3 +104,27 @@ def test_staging_checks_write_verdicts_then_fail(spark, ws, small_dir):
     assert verdicts["not_null"].failures == 0
     assert verdicts["not_null"].status == "pass"
     assert spark.table(quoted(staging)).count() == rows.count()
+
+
+def test_incremental_status_merge_over_two_runs(spark, ws, small_dir):
+    import datetime as dt
+
+    from loadwright.operators.versions import latest_per_key
+    from loadwright.plans.dispense_reports import STATUS_COLUMNS, STATUS_ORDER
+
+    status = spark.read.parquet(f"{small_dir}/dispense_status.parquet").where("dispense_id is not null")
+    cut = status.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
+    older = status.where(F.col("updated_at") < F.lit(cut))
+    target = ws.table("current_status")
+    first_at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    second_at = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    dispense_staging.merge_latest_status(older, target, first_at)
+    dispense_staging.merge_latest_status(status, target, second_at)
+    got = spark.table(quoted(target))
+    expected = latest_per_key(status, ["dispense_id"], STATUS_ORDER)
+    assert as_multiset(got.select(*STATUS_COLUMNS).collect()) == as_multiset(expected.select(*STATUS_COLUMNS).collect())
+    # keys the second run did not touch keep the first run's stamp
+    mark = older.agg(F.max("updated_at")).first()[0]
+    untouched = status.groupBy("dispense_id").agg(F.max("updated_at").alias("u")).where(F.col("u") < F.lit(mark))
+    stamps = got.join(untouched, "dispense_id").select("dl_load_date").distinct().collect()
+    assert [r.dl_load_date for r in stamps] in ([], [first_at.replace(tzinfo=None)])
