@@ -229,3 +229,21 @@ def test_top_stores_equal_pandas(spark, sf_dir):
     expected = {(r.month, r.store_code): (float(r.n), r.rank) for r in counts[counts["rank"] <= 10].itertuples()}
     got = {(r.month, r.store_code): (r.approx_rows, r.rank) for r in d.approx_top_stores(spark, sf_dir).collect()}
     assert got == expected
+
+
+def test_csv_ingest_entry_point_runs_twice(spark, ws, tmp_path):
+    from loadwright.plans import csv_batches
+
+    batch = tmp_path / "batch.csv"
+    # a made-up delivered file
+    batch.write_text("id,name,date,amount,category\n1,Acme,2025-01-01,10.5,pharmacy\n2,Beta,31/02/2025,,grocery\n")
+    target, audit = ws.table("csv_ingest"), ws.table("dq_audit")
+    for at in ("2025-07-02T10:00:00+00:00", "2025-07-02T12:00:00+00:00", "2025-07-03T01:00:00+00:00"):
+        csv_batches.main(
+            ["--run-name", "manual_dag", "--schema", "raw_finance_ledger", "--batch", str(batch),
+             "--target", target, "--audit-table", audit, "--at", at]
+        )
+    rows = spark.table(quoted(audit)).orderBy("audit_datetime").collect()
+    assert [(r.source_count, r.target_count) for r in rows] == [(2, 0), (2, 2), (2, 0)]
+    assert {r.vendor for r in rows} == {"ledger"}
+    assert spark.table(quoted(target)).count() == 6
