@@ -15,7 +15,6 @@ itself.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.shingles import scramble
+from loadwright.llm.shingles import range_hashes, scramble
 from loadwright.llm.storage import stored
 
 ANCHOR_BYTES = 24
@@ -110,20 +109,24 @@ def _repeated_anchor_filter(docs: DataFrame, length: int) -> np.ndarray:
     return filter_.ravel()
 
 
-def _first_owners(contexts: list[np.ndarray], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For every suffix of every context the smallest owner of an equal passage."""
+def _owned_runs(contexts: list[np.ndarray], owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of suffixes whose passages have the same smallest owner: the context's number, the
+    run's first byte and its end in the context, and that owner."""
     data = np.concatenate(contexts)
-    ends = np.cumsum([len(c) for c in contexts])
-    counts = np.array([len(c) - length + 1 for c in contexts])
-    starts = np.repeat(ends - [len(c) for c in contexts] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    hashes, owner = _string_hashes(data, length)[starts], np.repeat(owners, counts)
-    order = np.argsort(hashes, kind="stable")
-    group = np.cumsum(np.concatenate([[False], hashes[order][1:] != hashes[order][:-1]]))
-    smallest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, group, owner[order])
-    out = np.empty(len(owner), np.int64)
-    out[order] = smallest[group]
-    return np.split(out, np.cumsum(counts)[:-1])
+    sizes = np.array([len(c) for c in contexts])
+    counts = sizes - length + 1
+    context = np.repeat(np.arange(len(contexts)), counts)
+    place = np.arange(len(context)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = _string_hashes(data, length)[np.repeat(np.cumsum(sizes) - sizes, counts) + place]
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    begins = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    smallest = np.minimum.reduceat(owners[context[order]], np.flatnonzero(begins))
+    first_owner = np.empty(len(order), np.int64)
+    first_owner[order] = smallest[np.cumsum(begins) - 1]
+    edge = np.flatnonzero(np.concatenate([[True], (first_owner[1:] != first_owner[:-1]) | (context[1:] != context[:-1])]))
+    last = np.concatenate([edge[1:] - 1, [len(order) - 1]])
+    return context[edge], place[edge], place[last] + length, first_owner[edge]
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -138,34 +141,28 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     repeated = docs.sparkSession.sparkContext.broadcast(_repeated_anchor_filter(docs, length))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each text with the contexts of its repeated anchors; a context's bytes
-        are sent once by each batch."""
+        """One row for each context of a repeated anchor; the bytes of equal contexts are sent
+        once by each batch."""
         for batch in batches:
-            sent, columns = set(), {"doc_id": [], "text_hash": [], "first": [], "context": [], "anchor": [], "bytes": []}
-            ids = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
-            for (doc, text_hash), text in sorted(zip(ids, batch.column("text")), key=lambda r: r[0]):
-                data = _bytes(text)
-                hashes, places, first, last = anchors(data, length)
+            texts = [_bytes(text) for text in batch.column("text")]
+            found = []
+            for data in texts:
+                hashes, _, first, last = anchors(data, length)
                 bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 kept = np.flatnonzero(repeated.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
-                if not len(kept):
-                    continue
-                raw = data.tobytes()
-                names = []
-                for i in kept:
-                    part = raw[first[i] : last[i] + length]
-                    name = int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little", signed=True)
-                    names.append(name)
-                    new = name not in sent
-                    sent.add(name)
-                    columns["anchor"].append(int(hashes[i].view(np.int64)) if new else None)
-                    columns["bytes"].append(part if new else None)
-                columns["doc_id"] += [doc] * len(kept)
-                columns["text_hash"] += [text_hash] * len(kept)
-                columns["first"] += first[kept].tolist()
-                columns["context"] += names
-            types = dict(zip(columns, [*[pa.int64()] * 5, pa.binary()]))
-            yield pa.RecordBatch.from_arrays([pa.array(v, types[k]) for k, v in columns.items()], list(columns))
+                first, end = first[kept], last[kept] + length
+                found.append((hashes[kept], first, end, range_hashes(data, first, end) if len(kept) else hashes[:0]))
+            row = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
+            anchor, first, end, names = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+            new = np.zeros(len(row), bool)
+            new[np.unique(names, return_index=True)[1]] = True
+            raw = [data.tobytes() if len(f[0]) else b"" for data, f in zip(texts, found)]
+            parts = [raw[r][i:j] if n else None for n, r, i, j in zip(new.tolist(), row.tolist(), first.tolist(), end.tolist())]
+            ids = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_hash")]
+            columns = [first.astype(np.int64), names.view(np.int64), anchor.view(np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [*ids, *map(pa.array, columns), pa.array(parts, pa.binary())], ["doc_id", "text_hash", "first", "context", "anchor", "bytes"]
+            )
 
     schema = "doc_id long, text_hash long, first long, context long, anchor long, bytes binary"
     places = stored(docs.mapInArrow(contexts, schema), "passage-contexts")
@@ -176,17 +173,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     buckets = max(1, -(-distinct.count() // CONTEXTS_PER_TASK))
 
     def resolve(table: pa.Table) -> pa.Table:
-        """Last pass: runs of suffixes of each context whose passage began in one document."""
-        found = {"context": [], "from": [], "to": [], "owner": []}
-        texts = [_bytes(v) for v in table.column("bytes")]
-        firsts = _first_owners(texts, table.column("owner").to_numpy(), length)
-        for name, newest, owners in zip(table.column("context").to_pylist(), table.column("newest").to_pylist(), firsts):
-            begin = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
-            for a, b in zip(begin, [*begin[1:], len(owners)]):
-                if owners[a] < newest:
-                    for column, value in zip(found.values(), (name, a, b - 1 + length, owners[a])):
-                        column.append(value)
-        return pa.table({k: pa.array(v, pa.int64()) for k, v in found.items()})
+        """Last pass: suffixes of each context whose passage an older document has than the
+        newest one with that context."""
+        name, newest, owner = (table.column(c).to_numpy() for c in ("context", "newest", "owner"))
+        context, first, end, oldest = _owned_runs([_bytes(v) for v in table.column("bytes")], owner, length)
+        hit = oldest < newest[context]
+        return pa.table({"context": name[context[hit]], "from": first[hit], "to": end[hit], "owner": oldest[hit]})
 
     runs = distinct.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).groupBy("bucket").applyInArrow(
         resolve, "context long, from long, to long, owner long"

@@ -21,10 +21,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """The first ``count`` powers, kept for the next text."""
+    if len(_POWERS.get(base, ())) < count:
+        out = np.full(max(count, 1 << 16), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.multiply.accumulate(out)
+    return _POWERS[base][:count]
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each range of ``data``."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)))])
+    return scramble((sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts])
 
 
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,8 +44,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     space = SPACES[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)))])
-    return starts, scramble((sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts])
+    return starts, range_hashes(data, starts, ends)
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
