@@ -60,6 +60,18 @@ def _prefix(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], perce
     return shingles[np.lexsort((shingles, weight))[:length]]
 
 
+def _pack(shingles: np.ndarray) -> bytes:
+    """The upper five bytes of each hash; by them, two different shingles agree once in 10**12."""
+    return np.unique(shingles >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpack(value: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 5)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :5] = packed
+    return out.view(np.uint64).ravel()
+
+
 def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Class of every text: doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id
     that can be reached over links, its own included.
@@ -67,7 +79,7 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
     Two texts are linked when 100 * |intersection| >= ``percent`` * |union| of their distinct
     shingles. Texts with fewer than ``shingle_words`` words are one shingle; NULL texts and
     texts without words are linked with nothing. Each input row gives one row; other columns
-    are ignored.
+    are ignored. Rows that share a doc_id count as one document.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -98,17 +110,18 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), shingle_words)]
+            sets = [_pack(s) for s in shingle_sets(batch.column("text").to_pylist(), shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["text_id", "shingles"])
 
     involved = postings.select(F.col("text_id").alias("doc_id")).distinct()
-    sets = stored(docs.join(involved, "doc_id").mapInArrow(gather, f"text_id {id_type}, shingles binary").dropDuplicates(["text_id"]), "shingle-sets")
+    texts_involved = docs.join(involved, "doc_id").dropDuplicates(["doc_id"])
+    sets = stored(texts_involved.mapInArrow(gather, f"text_id {id_type}, shingles binary"), "shingle-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for one, other in zip(batch.column("one"), batch.column("other")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, other))
+                x, y = _unpack(one), _unpack(other)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
