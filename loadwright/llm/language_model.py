@@ -33,7 +33,7 @@ from loadwright.llm.storage import stored
 LOWER = bytes(range(256)).lower()
 END = 0x20
 #: Bytes of context of each predictor; None is the whole word so far.
-ORDERS = (0, 1, 2, 3, 5, None)
+ORDERS = (1, 2, 4, None)
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 LEVELS = 4
@@ -107,15 +107,16 @@ class ByteModel:
     @classmethod
     def untrained(cls, ones: np.ndarray, seen: np.ndarray) -> ByteModel:
         centres = np.tile(np.linspace(-12, 12, CORRECTION_BINS), (GATES, 1))
-        return cls(ones, seen, np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS)), centres)
+        return cls(ones, seen, np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS), np.float32), centres.astype(np.float32))
 
     def _estimates(self, slots: np.ndarray, bit: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of each predictor, and the gate. ``own`` counts are taken out first."""
         column = np.arange(len(ORDERS))
         ones, seen = self.ones[column, slots], self.seen[column, slots]
         if own:
-            ones, seen = np.maximum(ones - bit[:, None], 0), np.maximum(seen - 1, 0)
-        odds = np.log((ones + 0.2) / (np.maximum(seen - ones, 0) + 0.2))
+            ones, seen = np.maximum(ones - bit[:, None].astype(np.float32), 0), np.maximum(seen - 1, 0)
+        few = np.float32(0.2)
+        odds = np.log((ones + few) / (np.maximum(seen - ones, 0) + few))
         longest = len(ORDERS) - 1 - np.argmax(seen[:, ::-1] > 0, 1)
         times = seen[np.arange(len(seen)), longest]
         gate = longest * LEVELS + np.minimum(np.log2(times + 1) / 2, LEVELS - 1).astype(np.int64)
@@ -124,7 +125,7 @@ class ByteModel:
     def _refined(self, gate: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = (mixed + 12) * ((CORRECTION_BINS - 1) / 24)
         low = np.minimum(at.astype(np.int64), CORRECTION_BINS - 2)
-        part = at - low
+        part = at - low.astype(np.float32)
         table = self.corrections
         return table[gate, low] * (1 - part) + table[gate, low + 1] * part, low, part
 
@@ -144,7 +145,7 @@ class ByteModel:
             cell = gate * CORRECTION_BINS + low
             step = np.bincount(cell, miss * (1 - part), size) + np.bincount(cell + 1, miss * part, size)
             mass = np.bincount(cell, 1 - part, size) + np.bincount(cell + 1, part, size)
-            self.corrections += (0.5 * step / (mass + 50)).reshape(self.corrections.shape)
+            self.corrections += (0.5 * step / (mass + 50)).reshape(self.corrections.shape).astype(np.float32)
 
     def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
         """Of each word with its end byte."""
@@ -238,8 +239,8 @@ def train(words: DataFrame, words_per_task: int = 1_000_000) -> ByteModel:
     learned = [r for r in known.mapInArrow(refine, "read double, weights array<double>, corrections array<double>").collect() if r["read"]]
     if learned:
         share = [r["read"] for r in learned]
-        model.weights = np.average([r["weights"] for r in learned], 0, share).reshape(model.weights.shape)
-        model.corrections = np.average([r["corrections"] for r in learned], 0, share).reshape(model.corrections.shape)
+        model.weights = np.average([r["weights"] for r in learned], 0, share).reshape(model.weights.shape).astype(np.float32)
+        model.corrections = np.average([r["corrections"] for r in learned], 0, share).reshape(model.corrections.shape).astype(np.float32)
     return model
 
 
