@@ -16,6 +16,7 @@ itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,15 @@ from pyspark.sql import functions as F
 from loadwright.llm.shingles import range_hashes, scramble
 from loadwright.llm.storage import stored
 
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 16
 #: Bits of the filter of repeated anchors (32 MB). A fuller filter lets more records pass to
 #: the second digit, where they are told apart; results do not depend on it.
 FILTER_BITS = 28
 CHUNK_BITS = 20
 BYTES_AT_A_TIME = 1 << 20
 CONTEXTS_PER_TASK = 200_000
+#: Anchors are handled in so many passes, each of which frees its disk before the next.
+DIGIT_VALUES = 4
 
 
 def _loads(data: np.ndarray, count: int) -> np.ndarray:
@@ -166,11 +169,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     schema = "doc_id long, text_hash long, first long, context long, anchor long, bytes binary"
     places = stored(docs.mapInArrow(contexts, schema), "passage-contexts")
-    distinct = places.groupBy("context").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("newest"), F.max("anchor").alias("anchor"), F.max("bytes").alias("bytes")
-    )
-    distinct = stored(distinct, "distinct-contexts")
-    buckets = max(1, -(-distinct.count() // CONTEXTS_PER_TASK))
+    buckets = max(1, -(-places.count() // (CONTEXTS_PER_TASK * DIGIT_VALUES)))
 
     def resolve(table: pa.Table) -> pa.Table:
         """Last pass: suffixes of each context whose passage an older document has than the
@@ -180,10 +179,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         hit = oldest < newest[context]
         return pa.table({"context": name[context[hit]], "from": first[hit], "to": end[hit], "owner": oldest[hit]})
 
-    runs = distinct.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).groupBy("bucket").applyInArrow(
-        resolve, "context long, from long, to long, owner long"
-    )
-    runs = stored(runs, "repeated-contexts")
+    digit, runs = F.pmod("anchor", F.lit(DIGIT_VALUES)), []
+    for value in range(DIGIT_VALUES):
+        distinct = places.where(digit == value).groupBy("context").agg(
+            F.min("doc_id").alias("owner"), F.max("doc_id").alias("newest"), F.max("anchor").alias("anchor"), F.max("bytes").alias("bytes")
+        )
+        grouped = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
+        runs.append(stored(grouped.applyInArrow(resolve, "context long, from long, to long, owner long"), "repeated-contexts"))
+    runs = reduce(DataFrame.unionByName, runs)
     hits = places.select("doc_id", "text_hash", "first", "context").join(runs, "context").where("owner < doc_id")
     span = F.struct((F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("end"))
     return hits.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("spans"))
