@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from loadwright.operators.quality import (
     variance_failures_for,
 )
 from loadwright.plans.load_history import loads
-from loadwright.sources.tables import read_table, table_path
+from loadwright.sources.tables import path_exists, read_table, table_path
 from loadwright.workspace import new_workspace
 
 RESULT_COLUMNS = ["table_name", "column_name", "check_name", "severity", "failures", "status"]
@@ -53,7 +52,7 @@ def check_failures(spark: SparkSession, tables_dir: str, checks: list[Check]) ->
         by_table.setdefault(c.table_name, []).append(c)
     history = None
     for table_name, table_checks in by_table.items():
-        exists = os.path.exists(table_path(tables_dir, table_name))
+        exists = path_exists(spark, table_path(tables_dir, table_name))
         df = read_table(spark, tables_dir, table_name) if exists else None
         columns = set(df.columns) if df is not None else set()
         not_null = [c.column_name for c in table_checks if c.check_name == "not_null" and c.column_name in columns]

@@ -129,15 +129,16 @@ def schema_drift_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def delivered_columns(batch: DataFrame, target: str | None = None) -> DataFrame:
-    """Drop the columns a delivery does not carry: columns with no value in any
-    of its rows, unless the target already has them."""
+def delivered_columns(batch: DataFrame, target: str | None = None, optional: tuple[str, ...] = ("note",)) -> DataFrame:
+    """Drop the ``optional`` columns a delivery does not carry: those with no value in
+    any of its rows, unless the target already has them."""
     spark = batch.sparkSession
     existing = set()
     if target is not None and table_exists(spark, target):
         existing = {c.lower() for c in spark.table(quoted(target)).columns}
-    filled = batch.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in batch.columns]).first()
-    keep = [c for c in batch.columns if filled[c] > 0 or c.lower() in existing]
+    doubtful = [c for c in batch.columns if c in optional and c.lower() not in existing]
+    filled = batch.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in doubtful]).first() if doubtful else {}
+    keep = [c for c in batch.columns if c not in doubtful or filled[c] > 0]
     return batch.select(*[F.col(f"`{c}`") for c in keep])
 
 
@@ -157,7 +158,9 @@ def merge_csv_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoff = F.lit(NOTE_COLUMN_SINCE)
     for run in (rows.where(F.col("received_at") < cutoff), rows.where(F.col("received_at") >= cutoff)):
         upsert_latest(delivered_columns(run, target), target)
-    return spark.table(target).select(*CSV_COLUMNS)
+    merged = spark.table(target)
+    absent = {c: F.lit(None).cast(rows.schema[c].dataType) for c in CSV_COLUMNS if c not in merged.columns}
+    return merged.withColumns(absent).select(*CSV_COLUMNS)
 
 
 # --------------------------------------------------------------------------- audited ingest

@@ -99,11 +99,10 @@ def stage_batches(
         verdicts = grade_checks(config.join(failures, ["column_name", "check_name"], "left")).select(
             F.lit(staging).alias("table_name"), "column_name", "check_name", "severity", "failures", "status"
         )
-        append_table(verdicts, results_table)
-        errors = spark.table(quoted(results_table)).where(
-            (F.col("table_name") == staging) & (F.col("status") == "error")
-        )
-        if not errors.isEmpty():
+        # one row for each configured check; only this run's verdicts decide
+        now = spark.createDataFrame(verdicts.collect(), verdicts.schema)
+        append_table(now, results_table)
+        if not now.where("status = 'error'").isEmpty():
             raise CheckSuiteFailed(f"staging checks failed for {staging}", spark.table(quoted(results_table)))
     return added
 

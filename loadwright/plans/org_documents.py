@@ -42,11 +42,16 @@ def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def is_one_object(body) -> Column:
-    """The text is a single complete JSON object (nothing after it)."""
+    """The text is a single complete JSON object (nothing after it).
+
+    Spark's JSON functions stop reading after the first value, so the text is also put
+    inside an object of its own: what follows it there is reached only if it ends where
+    its first value does."""
     body = F.col(body) if isinstance(body, str) else body
     # JSON allows space, tab, CR and LF around a value
     trimmed = F.regexp_replace(body, r"[ \t\r\n]+$", "")
-    return F.json_object_keys(body).isNotNull() & trimmed.endswith("}")
+    inside = F.get_json_object(F.concat(F.lit('{"text":'), body, F.lit(',"end_of_text_reached":1}')), "$.end_of_text_reached")
+    return F.json_object_keys(body).isNotNull() & trimmed.endswith("}") & F.coalesce(inside == "1", F.lit(False))
 
 
 def with_parsed(raw: DataFrame) -> DataFrame:

@@ -9,17 +9,18 @@ from pyspark.sql import types as T
 from loadwright.operators.loads import replace_table
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = False) -> DataFrame:
     """Scan headed CSV files.
 
     With a schema the values are parsed to the declared types; without one the
     types are inferred from the values and integral columns are widened to
     bigint, so the type of a key does not change with the batch. Text keeps
-    its spaces; an empty field reads as NULL. Quoted values may span lines.
+    its spaces; an empty field reads as NULL. With ``multi_line`` quoted values may span lines,
+    but then each file is read by one task.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

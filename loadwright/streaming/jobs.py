@@ -22,7 +22,7 @@ from loadwright.operators.loads import quoted, replace_table, table_exists, tabl
 from loadwright.operators.versions import latest_per_key
 from loadwright.plans.dispense_reports import STATUS_COLUMNS, STATUS_ORDER
 from loadwright.plans.org_documents import with_parsed
-from loadwright.streaming.sinks import read_epochs, register_table, write_epoch
+from loadwright.streaming.sinks import read_epochs, register_table, write_epoch, stream_id
 
 STREAM_LOG_SCHEMA = T.StructType(
     [
@@ -91,6 +91,9 @@ def stream_append(
     per micro-batch under ``base``/log. Returns the staging rows."""
     sink = append_sink(f"{base}/rows", f"{base}/log", staging_table, log_table)
     run(arriving(spark, landing, schema, files_per_batch), checkpoint, sink)
+    for table in filter(None, (staging_table, log_table)):
+        if table_exists(spark, table):  # the sink ran in the stream's own session
+            spark.catalog.refreshTable(quoted(table))
     return read_epochs(spark, f"{base}/rows", schema)
 
 
@@ -102,19 +105,19 @@ EPOCH_PROPERTY = "stream.last_epoch"
 def ranked_upsert(batch: DataFrame, table: str, key: str, order: list[str], epoch_id: int) -> None:
     """Upsert a micro-batch so that a row never replaces a higher-ranked one:
     the table becomes the top-ranked row per key over its rows and the batch;
-    NULL-key rows are kept, each once. The epoch is stored with the table in
-    the same swap, so a replayed epoch is skipped."""
+    NULL-key rows are kept, each once. The query's id and epoch are stored with
+    the table, so a replayed epoch is skipped and a new checkpoint's are not."""
     spark = batch.sparkSession
     if table_exists(spark, table):
-        last = table_properties(spark, table).get(EPOCH_PROPERTY)
-        if last is not None and int(last) >= epoch_id:
+        stream, _, last = (table_properties(spark, table).get(EPOCH_PROPERTY) or "").partition(":")
+        if stream == stream_id(spark) and int(last) >= epoch_id:
             return
         both = spark.table(quoted(table)).unionByName(batch.select(*spark.table(quoted(table)).columns))
     else:
         both = batch
     keyed = latest_per_key(both.where(F.col(key).isNotNull()), [key], order)
     merged = keyed.unionByName(both.where(F.col(key).isNull()))
-    replace_table(merged, table, properties={EPOCH_PROPERTY: str(epoch_id)})
+    replace_table(merged, table, properties={EPOCH_PROPERTY: f"{stream_id(spark)}:{epoch_id}"})
 
 
 def stream_status_upsert_job(spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
@@ -134,13 +137,10 @@ def stream_status_upsert_job(spark: SparkSession, landing: str, schema: T.Struct
 HOURLY_SCHEMA = "hour_start timestamp, vendor string, rows bigint, total_amount decimal(23,2)"
 
 
-def hourly_counts(stream: DataFrame, lateness: str = "61 days") -> DataFrame:
-    """Hourly rows and amounts per vendor by event time. The watermark lets a
-    row arrive up to ``lateness`` after its event time; older window state is
-    dropped, which bounds the state to that horizon."""
+def hourly_counts(batch: DataFrame) -> DataFrame:
+    """Hourly rows and amounts per vendor by event time, of one micro-batch."""
     return (
-        stream.withWatermark("dispensed_at", lateness)
-        .groupBy(F.window("dispensed_at", "1 hour").alias("w"), vendor_of("source").alias("vendor"))
+        batch.groupBy(F.window("dispensed_at", "1 hour").alias("w"), vendor_of("source").alias("vendor"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(23,2)").alias("total_amount"))
         .select(F.col("w.start").alias("hour_start"), "vendor", "rows", "total_amount")
     )
@@ -149,18 +149,16 @@ def hourly_counts(stream: DataFrame, lateness: str = "61 days") -> DataFrame:
 def stream_hourly_counts_job(
     spark: SparkSession, landing: str, schema: T.StructType, base: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Maintain hourly counts per vendor. Each micro-batch appends only the
-    windows it changed (with their new totals) to its own epoch folder, so the
-    work per batch does not grow with the history; the current table is each
-    window's row from the latest epoch that touched it."""
+    """Maintain hourly counts per vendor. Each micro-batch appends its own counts
+    and sums; the current table adds them up. No state is kept and no watermark is
+    needed, so a row counts however late it arrives."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")), base, epoch_id)
+        write_epoch(hourly_counts(batch), base, epoch_id)
 
-    run(hourly_counts(arriving(spark, landing, schema, files_per_batch)), checkpoint, sink, output_mode="update")
-    updates = read_epochs(spark, base, HOURLY_SCHEMA + ", epoch bigint")
-    return latest_per_key(updates, ["hour_start", "vendor"], ["epoch"]).select(
-        "hour_start", "vendor", "rows", "total_amount"
+    run(arriving(spark, landing, schema, files_per_batch), checkpoint, sink)
+    return read_epochs(spark, base, HOURLY_SCHEMA).groupBy("hour_start", "vendor").agg(
+        F.sum("rows").alias("rows"), F.sum("total_amount").cast("decimal(23,2)").alias("total_amount")
     )
 
 
@@ -220,7 +218,7 @@ def stream_audited(
 
         day = F.lit(at).cast("timestamp")
         same_day = target.where(utc_day(LOAD_STAMP) == utc_day(day)).where(
-            ~F.input_file_name().contains(epoch_folder("", epoch_id).lstrip("/"))
+            ~F.input_file_name().contains(epoch_folder("", epoch_id, stream_id(spark_)).lstrip("/"))
         )
         target_count = same_day.count()
         from pyspark.sql import Observation

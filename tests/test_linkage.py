@@ -80,11 +80,11 @@ def test_jaro_winkler_values(a, b, expected):
 def test_three_person_example(spark):
     # made-up people for the test
     left = spark.createDataFrame(
-        [(0, "Alice", "Smith", "25"), (1, "Bob", "Johnson", "30"), (2, "Charlie", "Smith", "35")],
+        [(0, "Marta", "Keller", "41"), (1, "Ian", "Novak", "52"), (2, "Dorothea", "Lindt", "63")],
         "person_id long, first_name string, last_name string, age string",
     )
     right = spark.createDataFrame(
-        [(10, "Alice", "Smyth", "26"), (11, "Robert", "Johnson", "30"), (12, "Charlie", "Smith", "36")],
+        [(10, "Marta", "Kellar", "42"), (11, "Jonathan", "Novak", "52"), (12, "Dorothea", "Lindt", "64")],
         "person_id long, first_name string, last_name string, age string",
     )
     out = link_records(people_for_linkage(left), people_for_linkage(right))
