@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loadwright.llm.shingles import shingle_sets
-from loadwright.llm.storage import stored
+from loadwright.llm.storage import broadcast_if_small, stored
 from loadwright.operators.graph import connected_components
 
 #: Shingles whose frequency decides their place in the order; the rest come before them.
 FREQUENT_SHINGLES = 500_000
 GROUPING_ROUNDS = 2
+#: More pairs than these are shuffled with the sets instead of sent to them.
+MAX_BROADCAST_PAIRS = 1_000_000
+PAIRS_AT_A_TIME = 250
 
 
 def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,9 +131,13 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are linked."""
-        one = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("one"))
-        other = sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("other"))
-        return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, f"a {id_type}, b {id_type}"), "links")
+        pairs = stored(pairs, "pairs")
+        others = stored(pairs.select("b").distinct(), "other-texts")
+        # few texts stand in pairs, so the pairs go to the sets and not the other way round
+        one = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("one")).join(broadcast_if_small(pairs, MAX_BROADCAST_PAIRS), "a")
+        other = sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("other")).join(broadcast_if_small(others, MAX_BROADCAST_PAIRS), "b")
+        compared = one.join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, f"a {id_type}, b {id_type}")
+        return stored(compared, "links", batch_rows=PAIRS_AT_A_TIME)
 
     alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     found = None
