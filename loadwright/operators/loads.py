@@ -10,7 +10,9 @@ Three materialisations, as a warehouse load tool offers them:
 Tables are plain Parquet catalog tables. A refresh or a merge writes the new
 contents to a staging table first and swaps it in afterwards, so a failed
 write leaves the old rows in place and a job may read the table it replaces.
-Table properties (which hold classification tags) are carried across the swap.
+If a run is stopped in the middle of a swap, the next load puts the old version
+back before it starts. Table properties (which hold classification tags) and
+partition columns are carried across the swap.
 
 Every load can record one row in a load log (``record_load``): table, load id,
 commit time, mode and rows added. The row count comes from an ``observe`` on
@@ -20,6 +22,7 @@ the write itself, so the data is scanned once.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from functools import reduce
 from collections.abc import Sequence
@@ -39,6 +42,11 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
+#: Marks the old version of a table during a swap; the time of the swap follows.
+ASIDE = "__old_"
+LIST_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
 class MergeConflict(ValueError):
     """Several source rows would update the same target row."""
 
@@ -65,8 +73,22 @@ def sibling(table: str, suffix: str) -> str:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether there is such a table. One that a stopped swap has set aside is
+    put back first."""
+    if spark.catalog.tableExists(quoted(table)):
+        return True
     db, name = split_name(table)
-    return spark.catalog.tableExists(quoted(table))
+    within = f" IN `{db}`" if db else ""
+    aside = spark.sql(f"SHOW TABLES{within} LIKE {_literal(name + ASIDE + '*')}").collect()
+    if not aside:
+        return False
+    newest = max(r["tableName"] for r in aside)
+    spark.sql(f"ALTER TABLE {sibling(table, newest[len(name):])} RENAME TO {quoted(table)}")
+    return True
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(quoted(table)) if c.isPartition]
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
@@ -99,18 +121,23 @@ def _observed_rows(obs: Observation) -> int:
 
 
 def _write_new(df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(quoted(table))
+    """Partitions are found in the table's folder, not listed in the catalog, where
+    they would keep their old places when a swap renames the table."""
+    conf = df.sparkSession.conf
+    before = conf.get(LIST_PARTITIONS)
+    conf.set(LIST_PARTITIONS, "false")
+    try:
+        df.write.format("parquet").mode("errorifexists").partitionBy(*partition_by or []).saveAsTable(quoted(table))
+    finally:
+        conf.set(LIST_PARTITIONS, before)
 
 
 def _swap_in(spark: SparkSession, staging: str, table: str, properties: dict[str, str]) -> None:
     """Replace ``table`` by ``staging``; the old version is dropped last."""
-    old = sibling(table, f"__old_{uuid.uuid4().hex[:8]}")
+    set_table_properties(spark, staging, properties)
+    old = sibling(table, f"{ASIDE}{time.time_ns():020d}")
     spark.sql(f"ALTER TABLE {quoted(table)} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {quoted(staging)} RENAME TO {quoted(table)}")
-    set_table_properties(spark, table, properties)
     spark.sql(f"DROP TABLE {old}")
     # readers resolve the name afresh, not through a cached file listing
     spark.catalog.refreshTable(quoted(table))
@@ -156,6 +183,7 @@ def replace_table(
 ) -> int:
     """Full refresh: the table holds exactly the rows of ``df`` afterwards.
 
+    Without ``partition_by`` an existing table keeps its partition columns.
     Returns the number of rows written.
     """
     spark = df.sparkSession
@@ -167,6 +195,8 @@ def replace_table(
     kept = table_properties(spark, table)
     kept.update(properties or {})
     staging = sibling(table, f"__staging_{uuid.uuid4().hex[:8]}")
+    if partition_by is None:
+        partition_by = [c for c in partition_columns(spark, table) if c in df.columns]
     _write_new(counted, staging, partition_by)
     _swap_in(spark, staging, table, kept)
     return _observed_rows(obs)
@@ -186,7 +216,8 @@ def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | None =
         return _observed_rows(obs)
     evolve_schema(df, table)
     target_schema = spark.table(quoted(table)).schema
-    aligned_to(counted, target_schema).write.format("parquet").mode("append").saveAsTable(quoted(table))
+    writer = aligned_to(counted, target_schema).write.format("parquet").mode("append")
+    writer.partitionBy(*partition_columns(spark, table)).saveAsTable(quoted(table))
     return _observed_rows(obs)
 
 
@@ -261,7 +292,7 @@ def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
 
     kept = table_properties(spark, table)
     staging = sibling(table, f"__staging_{uuid.uuid4().hex[:8]}")
-    _write_new(merged, staging)
+    _write_new(merged, staging, partition_columns(spark, table))
     _swap_in(spark, staging, table, kept)
     return _observed_rows(obs)
 

@@ -76,3 +76,38 @@ def test_load_log(spark, ws):
     loads.record_load(spark, log, "db.t", "append", 5)
     loads.record_load(spark, log, "db.t", "append", 3)
     assert sorted(r.added_rows for r in loads.load_log(spark, log).collect()) == [3, 5]
+
+
+def test_partitioned_table_keeps_its_partitions(spark, ws):
+    table = ws.table("by_day")
+    schema = "day string, id int, v string"
+    loads.append_table(spark.createDataFrame([("a", 1, "x")], schema), table, ["day"])
+    loads.append_table(spark.createDataFrame([("b", 2, "x")], schema), table, ["day"])
+    loads.append_table(spark.createDataFrame([("b", 3, "x", 1.5)], schema + ", w double"), table)
+    loads.merge_table(spark.createDataFrame([("b", 2, "new"), ("c", 4, "x")], schema), table, ["id"])
+    rows = {tuple(r) for r in spark.table(table).select("id", "v", "w", "day").collect()}
+    assert rows == {(1, "x", None, "a"), (2, "new", None, "b"), (3, "x", 1.5, "b"), (4, "x", None, "c")}
+    assert loads.partition_columns(spark, table) == ["day"]
+    loads.replace_table(spark.createDataFrame([("d", 5, "x")], schema), table)
+    assert [tuple(r) for r in spark.table(table).select("id", "day").collect()] == [(5, "d")]
+    assert loads.partition_columns(spark, table) == ["day"]
+
+
+@pytest.mark.parametrize("stopped_at, expected", [("__staging_", {1, 3}), ("DROP TABLE", {2, 3})])
+def test_stopped_swap_loses_no_table(spark, ws, monkeypatch, stopped_at, expected):
+    """The run ends before the new version gets its name, or before the old one is dropped."""
+    table = ws.table("swapped")
+    loads.replace_table(spark.createDataFrame([(1,)], "id int"), table)
+    run = type(spark).sql
+
+    def stopping(session, statement, *args, **kwargs):
+        if stopped_at in statement and ("RENAME" in statement or "DROP" in statement):
+            raise KeyboardInterrupt
+        return run(session, statement, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            loads.replace_table(spark.createDataFrame([(2,)], "id int"), table)
+    loads.append_table(spark.createDataFrame([(3,)], "id int"), table)
+    assert {r.id for r in spark.table(table).collect()} == expected
