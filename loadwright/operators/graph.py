@@ -5,7 +5,7 @@ Uses the alternating large-star / small-star algorithm of Kiveris et al.,
 few grouped aggregates and joins over the edge list; the number of rounds
 grows with the logarithm of the component size, not with the length of the
 longest chain, and no component is ever gathered into one task. Each round's
-edges are checkpointed to the shared checkpoint folder to cut the lineage.
+edges are written to the shared checkpoint folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -50,6 +50,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(hubs), "a", "b")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that itself hangs on none."""
+    ends = edges.select(F.col("hi").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("x"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    ends = ends.groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """Map every node of ``edges`` to the smallest node of its component.
 
@@ -58,18 +67,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     current = materialize(_canonical(edges, src, dst))
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)))
-        # one job: an edge present on one side only means the graph changed
-        diff = nxt.withColumn("new", F.lit(True)).join(
-            current.withColumn("old", F.lit(True)), ["lo", "hi"], "full_outer"
-        )
-        changed = not diff.where(F.col("new").isNull() | F.col("old").isNull()).isEmpty()
-        current = nxt
-        if not changed:
+        if _all_stars(current):
             break
+        current = materialize(_small_star(_large_star(current)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    roots = _both_ways(current).groupBy("x").agg(F.min("y").alias("m"))
-    return nodes.join(roots, nodes["node"] == roots["x"], "left").select(
-        "node", F.least(F.col("node"), F.coalesce("m", "node")).alias("component")
+    return nodes.join(current, nodes["node"] == current["hi"], "left").select(
+        "node", F.coalesce("lo", "node").alias("component")
     )

@@ -45,13 +45,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
-
-
 def _safe(name: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", name.lower())
 
@@ -82,17 +75,9 @@ def new_workspace(spark: SparkSession, purpose: str) -> Workspace:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame
-    reading it back, cutting the lineage.
-
-    The frame is persisted while it is checkpointed: a checkpoint is written by
-    a second pass over its input, which would otherwise recompute it.
-    """
-    from pyspark import StorageLevel
-
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    """Write ``df`` as Parquet to the shared folder and return the table read
+    back. This cuts the lineage in one pass, and small results come back in few
+    partitions."""
+    path = f"{shared_dir(df.sparkSession)}/loadwright/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
