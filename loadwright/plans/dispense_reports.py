@@ -18,6 +18,8 @@ write a table return the table as written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,6 +52,8 @@ STATUS_CODES = [
 ]
 SHIPPED_CODE = 40
 
+COPIES_PER_BLOCK = 100_000
+
 FEED_COLUMNS = [
     "id", "source", "store_code", "dispense_type", "product_code", "quantity", "amount",
     "dispensed_at", "received_at", "batch_id", "file_name", "note",
@@ -228,29 +232,21 @@ def vendor_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, NULL rows and exact distinct values of every feed column, in one
-    aggregate over the table."""
+    """Rows, NULL rows and exact distinct values of every feed column. Each
+    column is read and counted on its own, so no row is copied per column."""
     feed = feed_table(spark, tables_dir)
-    columns = feed.columns
-    aggs = [F.count(F.lit(1)).alias("total")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}"))
-    one = feed.agg(*aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col("total").alias("total_rows"),
-                    (F.col("total") - F.col(f"n{i}")).alias("null_rows"),
-                    F.col(f"d{i}").alias("distinct_values"),
-                )
-                for i, c in enumerate(columns)
-            ]
+
+    def profile(c: str) -> DataFrame:
+        values = feed.groupBy(F.col(f"`{c}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("n")))
+        return values.agg(
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+            F.coalesce(nulls, F.lit(0)).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
         )
-    ).alias("p")
-    return one.select(stacked).select("p.*")
+
+    return reduce(DataFrame.unionByName, [profile(c) for c in feed.columns])
 
 
 # --------------------------------------------------------------------------- statuses
@@ -361,8 +357,12 @@ def validated_status_rows(status: DataFrame, feed: DataFrame) -> DataFrame:
             F.when(~F.col("status_date").eqNullSafe(utc_day("updated_at")), F.lit("date_mismatch")),
         )
     )
-    copy_no = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no")
-    expanded = flagged.select(*STATUS_COLUMNS, reasons.alias("base"), copy_no)
+    # copies are expanded in blocks, which are dealt out over all tasks first
+    block = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"), F.lit(COPIES_PER_BLOCK).cast("bigint")))
+    blocks = flagged.select(*STATUS_COLUMNS, reasons.alias("base"), "copies", block.alias("start"))
+    blocks = blocks.repartition(*STATUS_COLUMNS, "start")
+    copy_no = F.explode(F.sequence("start", F.least("copies", F.col("start") + COPIES_PER_BLOCK - 1))).alias("copy_no")
+    expanded = blocks.select(*STATUS_COLUMNS, "base", copy_no)
     repeated = F.when(F.col("copy_no") > 1, F.array(F.lit("repeated"))).otherwise(F.array().cast("array<string>"))
     return expanded.select(*STATUS_COLUMNS, F.concat("base", repeated).alias("reasons"))
 

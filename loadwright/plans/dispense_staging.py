@@ -189,11 +189,12 @@ def backfill_batches(
             "step", F.floor(F.coalesce(F.sum("rows_added").over(before), F.lit(0)) / F.lit(rows_per_step))
         )
     )
-    planned = [r["step"] for r in steps.select("step").distinct().orderBy("step").collect()]
-    for number, step in enumerate(planned):
+    planned = steps.groupBy("step").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).orderBy("step").collect()
+    for number, (step, first, last) in enumerate(planned):
         mine = steps.where(F.col("step") == step).select("batch_id", "rows_added")
-        rows = pending.join(mine.select("batch_id"), "batch_id", "left_semi").select(*feed.columns)
-        append_table(rows, staging)
+        # a range of batches reaches the scan, so that a step reads its own files only
+        rows = feed.where(F.col("batch_id").between(first, last)).join(done, "batch_id", "left_anti")
+        append_table(rows.select(*feed.columns), staging)
         if after_write is not None:
             after_write(number)
         mine.withColumn("loaded_at", F.current_timestamp()).write.format("parquet").mode("append").saveAsTable(

@@ -134,3 +134,13 @@ def test_consecutive_pairs_across_chunks(spark):
     pairs = consecutive_pairs(rows, "k", ["t"], "v", hot_threshold=10)
     got = sorted((r.from_value, r.to_value) for r in pairs.collect())
     assert got == sorted((str(i), str(i + 1)) for i in range(199))
+
+
+def test_many_copies_of_one_status_row_are_all_checked(spark):
+    from loadwright.plans import dispense_reports
+
+    row = "1L AS dispense_id, 'filled' AS status, 30 AS status_id, DATE'2025-01-01' AS status_date, TIMESTAMP'2025-01-01 08:00:00' AS updated_at"
+    status = spark.range(3_000_000).selectExpr(*row.split(", "))
+    checked = dispense_reports.validated_status_rows(status, spark.range(1, 2))
+    found = {tuple(r["reasons"]): r["count"] for r in checked.groupBy("reasons").count().collect()}
+    assert found == {(): 1, ("repeated",): 2_999_999}
