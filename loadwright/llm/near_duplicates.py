@@ -140,9 +140,13 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
         return stored(compared, "links", batch_rows=PAIRS_AT_A_TIME)
 
     alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    found = None
     groups = None
 
+    def regrouped(new: DataFrame) -> DataFrame:
+        """The groups after more links: each text that is linked, and the smallest of its group."""
+        edges = new if groups is None else new.unionByName(groups.select(F.col("text_id").alias("a"), F.col("group").alias("b")))
+        return stored(connected_components(edges, "a", "b").select(F.col("node").alias("text_id"), F.col("component").alias("group")), "groups")
+
     def grouped() -> DataFrame:
         """Postings of shingles that more than one group has."""
         if groups is None:
@@ -158,9 +162,7 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
         offers = rows.join(leader, "shingle").where((F.col("group") != F.col("leader.group")) & alike(F.col("n"), F.col("leader.n")))
         offers = offers.groupBy(F.col("text_id").alias("a"), F.col("leader.text_id").alias("b")).count()
         best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
-        new = links(offers.withColumn("best", best).where("best = 1").select("a", "b"))
-        found = new if found is None else found.unionByName(new)
-        groups = stored(connected_components(found, "a", "b").select(F.col("node").alias("text_id"), F.col("component").alias("group")), "groups")
+        groups = regrouped(links(offers.withColumn("best", best).where("best = 1").select("a", "b")))
 
     # the matrix: which groups have a shingle, and how large their texts are
     rows = grouped()
@@ -169,10 +171,9 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
     asks = rows.join(matrix.withColumnRenamed("group", "other"), "shingle").where(meets).select("shingle", "text_id", "n", "other")
     members = rows.select("shingle", F.col("group").alias("other"), F.col("text_id").alias("b"), F.col("n").alias("m"))
     pairs = asks.join(members, ["shingle", "other"]).where(alike(F.col("n"), F.col("m")))
-    found = found.unionByName(links(pairs.select(F.col("text_id").alias("a"), "b").distinct()))
-    classes = stored(connected_components(found, "a", "b"), "near-duplicate-classes")
+    groups = regrouped(links(pairs.select(F.col("text_id").alias("a"), "b").distinct()))
 
-    by_text = texts.join(classes, texts["text_id"] == classes["node"], "left").select("digest", F.coalesce("component", "text_id").alias("component_id"))
+    by_text = texts.join(groups, "text_id", "left").select("digest", F.coalesce("group", "text_id").alias("component_id"))
     by_text = stored(by_text, "classes-by-set")
     return signed.select("doc_id", "n_shingles", "digest").join(by_text, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
