@@ -2,12 +2,13 @@
 
 Two texts are linked when their sets of word shingles overlap enough. Linked texts share
 a shingle among the first few of each set, taken in one order for all texts (its prefix;
-rare shingles first). Texts are gathered in groups: each is compared with one text that
-shares most of its prefix, and those that are linked form a group. A matrix then keeps the
-union of prefix shingles for each group. A text can only be linked with a member of
-another group if it meets that union and their sizes agree, so only such groups are opened
-and their members compared. Copies and members of one group are never compared pair by
-pair, however many there are.
+rare shingles first). The place of a shared shingle bounds what two texts can have in
+common: nothing before the first one, and at most what follows it. Texts are gathered in
+groups: each is compared with one text that shares most of its prefix, and those that are
+linked form a group. A matrix then keeps the union of prefix shingles for each group, with
+the sizes of its texts. Only groups whose union leaves a text enough in common are opened and
+their members compared. Copies and members of one group are never compared pair by pair,
+however many there are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,7 +28,6 @@ from loadwright.operators.graph import connected_components
 
 #: Shingles whose frequency decides their place in the order; the rest come before them.
 FREQUENT_SHINGLES = 500_000
-GROUPING_ROUNDS = 2
 #: More pairs than these are shuffled with the sets instead of sent to them.
 MAX_BROADCAST_PAIRS = 1_000_000
 PAIRS_AT_A_TIME = 250
@@ -107,7 +107,7 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
     texts = copies.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     texts = stored(texts, "distinct-sets")
     first = copies.join(texts, (copies["digest"] == texts["digest"]) & (copies["doc_id"] == texts["text_id"]))
-    postings = first.select("text_id", F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
+    postings = first.select("text_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a < b").select("shingle")
     postings = stored(postings.join(shared, "shingle").distinct(), "shared-shingles")
 
@@ -131,47 +131,42 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are linked."""
-        pairs = stored(pairs, "pairs")
-        others = stored(pairs.select("b").distinct(), "other-texts")
         # few texts stand in pairs, so the pairs go to the sets and not the other way round
-        one = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("one")).join(broadcast_if_small(pairs, MAX_BROADCAST_PAIRS), "a")
-        other = sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("other")).join(broadcast_if_small(others, MAX_BROADCAST_PAIRS), "b")
+        pairs = broadcast_if_small(stored(pairs, "pairs"), MAX_BROADCAST_PAIRS)
+        one = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("one")).join(pairs, "a")
+        other = sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("other")).join(pairs, "b", "left_semi")
         compared = one.join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, f"a {id_type}, b {id_type}")
         return stored(compared, "links", batch_rows=PAIRS_AT_A_TIME)
 
-    alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    groups = None
+    def enough(n: str, place: str, m: str, other_place: str = "0") -> Column:
+        """Whether texts of n and m shingles can be linked if the first one they share has these places."""
+        return F.expr(f"least({n} - {place}, {m} - {other_place}) * {100 + percent} >= ({n} + {m}) * {percent}")
 
-    def regrouped(new: DataFrame) -> DataFrame:
-        """The groups after more links: each text that is linked, and the smallest of its group."""
-        edges = new if groups is None else new.unionByName(groups.select(F.col("text_id").alias("a"), F.col("group").alias("b")))
+    def groups_of(edges: DataFrame) -> DataFrame:
+        """Each text that is linked, and the smallest of its group."""
         return stored(connected_components(edges, "a", "b").select(F.col("node").alias("text_id"), F.col("component").alias("group")), "groups")
 
-    def grouped() -> DataFrame:
-        """Postings of shingles that more than one group has."""
-        if groups is None:
-            return postings.withColumn("group", F.col("text_id"))
-        known = postings.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
-        known = stored(known, "grouped-shingles")
-        apart = known.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("shingle")
-        return stored(known.join(apart, "shingle"), "open-shingles")
-
-    for salt in range(GROUPING_ROUNDS):
-        rows = grouped()
-        leader = rows.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("text_id", F.lit(salt)).alias("h"), "text_id", "group", "n")).alias("leader"))
-        offers = rows.join(leader, "shingle").where((F.col("group") != F.col("leader.group")) & alike(F.col("n"), F.col("leader.n")))
-        offers = offers.groupBy(F.col("text_id").alias("a"), F.col("leader.text_id").alias("b")).count()
-        best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
-        groups = regrouped(links(offers.withColumn("best", best).where("best = 1").select("a", "b")))
+    # of the texts with a shingle, the one that has least before it differs least from the others
+    leader = postings.groupBy("shingle").agg(F.min(F.struct(F.expr("place / n"), F.xxhash64("text_id"), "text_id", "n", "place")).alias("leader"))
+    offers = postings.join(leader, "shingle").where((F.col("text_id") != F.col("leader.text_id")) & enough("n", "place", "leader.n", "leader.place"))
+    offers = offers.groupBy(F.col("text_id").alias("a"), F.col("leader.text_id").alias("b")).count()
+    best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+    groups = groups_of(links(offers.withColumn("best", best).where("best = 1").select("a", "b")))
 
     # the matrix: which groups have a shingle, and how large their texts are
-    rows = grouped()
+    grouped = postings.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
+    grouped = stored(grouped, "grouped-shingles")
+    apart = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("shingle")
+    rows = stored(grouped.join(apart, "shingle"), "open-shingles")
     matrix = rows.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    meets = (F.col("group") < F.col("other")) & (F.col("high") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("low") * percent)
-    asks = rows.join(matrix.withColumnRenamed("group", "other"), "shingle").where(meets).select("shingle", "text_id", "n", "other")
-    members = rows.select("shingle", F.col("group").alias("other"), F.col("text_id").alias("b"), F.col("n").alias("m"))
-    pairs = asks.join(members, ["shingle", "other"]).where(alike(F.col("n"), F.col("m")))
-    groups = regrouped(links(pairs.select(F.col("text_id").alias("a"), "b").distinct()))
+    # a text of n shingles is linked with none smaller than n * percent / 100
+    meets = (F.col("group") < F.col("other")) & (F.col("high") * 100 >= F.col("n") * percent)
+    meets &= enough("n", "place", f"greatest(low, ceil(n * {percent} / 100))", "0")
+    asks = rows.join(matrix.withColumnRenamed("group", "other"), "shingle").where(meets).select("shingle", "text_id", "n", "place", "other")
+    members = rows.select("shingle", F.col("group").alias("other"), F.col("text_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"))
+    pairs = asks.join(members, ["shingle", "other"]).where(enough("n", "place", "m", "place_b"))
+    across = links(pairs.select(F.col("text_id").alias("a"), "b").distinct())
+    groups = groups_of(across.unionByName(groups.select(F.col("text_id").alias("a"), F.col("group").alias("b"))))
 
     by_text = texts.join(groups, "text_id", "left").select("digest", F.coalesce("group", "text_id").alias("component_id"))
     by_text = stored(by_text, "classes-by-set")
