@@ -1,49 +1,52 @@
 """Scoring texts with a context-mixing language model over bytes.
 
-A text is a row of words, each spelled in UTF-8 bytes and closed by an end byte; an
-empty word closes the text. Each byte is predicted bit by bit. Several predictors, one
-for each length of context, count how often a bit was 1 after the hash of that context;
-a logistic mixer combines their estimates with weights chosen by a gate (the longest
-context that has been seen, and how often), and a last table corrects the mixed
-probability by what actually followed. Weights and corrections are refined online while
-the vocabulary is read; every word is then predicted as if it had not been counted itself.
-
-This spells words that are new. A word's own frequency joins in with the probability that
-a word is not new, by the Good-Turing estimate. While a text is read, its probabilities
-adapt to it: words that it has had already become more likely.
-
-All contexts lie inside the word, so a word's cost is the same wherever it stands: the
-model reads each distinct word once, and the texts only look costs up.
+A text is read as its words in lower case, each closed by a space; one more space closes
+the text. Each byte is predicted bit by bit. Several predictors, one for each length of
+context, know how often each byte followed that context in all training texts; a logistic
+mixer combines their estimates with weights chosen by a gate (the longest context that has
+been seen, and how often), and a last table corrects the mixed probability by what
+actually followed. All contexts lie inside the word.
+
+The last bytes and the word so far decide every estimate for the next byte. Such a
+situation is counted and costed once, wherever it stands. The counts are Spark tables with
+a row for each context and next byte, which grow with the texts. Weights and corrections
+are refined on the situations of the training texts, as often as each occurs and as if the
+byte to predict had not been counted itself.
+
+While a text is read, its probabilities adapt to it: words that it has had already become
+more likely.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.storage import stored
+from loadwright.llm.storage import broadcast_if_small, stored
 
 LOWER = bytes(range(256)).lower()
-END = 0x20
 #: Bytes of context of each predictor; None is the whole word so far.
 ORDERS = (1, 2, 4, None)
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
+#: The longest context and the next byte fit into a long.
+REACH = max(o or 0 for o in ORDERS)
 LEVELS = 4
 GATES = len(ORDERS) * LEVELS
 CORRECTION_BINS = 33
-WORDS_AT_A_TIME = 2_000
-WORDS_TO_TALLY = 50_000
+SITUATIONS_AT_A_TIME = 5_000
+BYTES_AT_A_TIME = 2_000_000
 #: How many words of a text count as much as the whole corpus.
 INERTIA = 2_000
 FLUSH_WORDS = 500_000
+TABLE_BITS = 22
+SMALL_TABLE_ROWS = 100_000
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -51,76 +54,152 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
 
 
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words and their end bytes: its word's number, its value, and a
-    context hash for each predictor (one column each)."""
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    owner = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    previous = np.zeros((max(o or 0 for o in ORDERS), len(data)), np.uint64)
-    for back in range(1, len(previous) + 1):
-        inside = np.flatnonzero(place >= back)
-        previous[back - 1, inside] = data[inside - back].astype(np.uint64) + np.uint64(1)
-    hashes = np.zeros((len(data), len(ORDERS)), np.uint64)
-    for column, order in enumerate(ORDERS):
-        if order is None:
-            # running polynomial of the word's bytes before this one
-            state = np.zeros(len(words), np.uint64)
-            at = np.cumsum(lengths) - lengths
-            for step in range(int(lengths.max(initial=0))):
-                alive = np.flatnonzero(lengths > step)
-                hashes[at[alive] + step, column] = state[alive]
-                state[alive] = (state[alive] + data[at[alive] + step].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        else:
-            for back in range(order):
-                hashes[:, column] = (hashes[:, column] + previous[back]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes[:, column] += np.uint64(column + 1)
-    return owner, data, hashes
-
-
-def _slots(hashes: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Table slots of the predictors for the bit that follows ``node``, the bits so far."""
-    mixed = (hashes ^ (node.astype(np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0xFF51AFD7ED558CCD)
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def _bits(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The eight bits of each byte, first the highest, with the bits before it."""
-    node = np.ones(len(data), np.int64)
-    for shift in range(7, -1, -1):
-        bit = (data >> shift) & 1
-        yield node, bit
-        node = node * 2 + bit
-
-
-@dataclass
+def _situations(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every byte of the texts, given as words: the bytes before it and itself as one
+    number (``recent``), a hash of its word's bytes before it (``prefix``), and whether a
+    word begins there. The empty word that closes a text is added."""
+    pad = b" " * REACH
+    data = np.frombuffer(b"".join(pad + b" ".join([*words, b""]) + b" " for words in texts), np.uint8)
+    lengths = np.fromiter((sum(map(len, words)) + len(words) + 1 for words in texts), np.int64, len(texts))
+    real = np.ones(len(data), bool)
+    starts = np.cumsum(lengths + REACH) - lengths - REACH
+    real[(starts[:, None] + np.arange(REACH)).ravel()] = False
+    begins = np.append(True, data[:-1] == 0x20)
+    # a running polynomial, shifted back to the beginning of each word
+    powers = np.full(len(data), FACTOR, np.uint64)
+    inverse = np.full(len(data), pow(FACTOR, -1, 1 << 64), np.uint64)
+    powers[0] = inverse[0] = 1
+    powers, inverse = np.cumprod(powers), np.cumprod(inverse)
+    terms = (data.astype(np.uint64) + np.uint64(1)) * powers
+    before = np.cumsum(terms) - terms
+    start = np.maximum.accumulate(np.where(begins, np.arange(len(data)), 0))
+    recent, inside = data.astype(np.int64), np.arange(len(data)) - start
+    for back in range(1, REACH + 1):
+        recent[back:] |= np.where(inside[back:] >= back, data[:-back].astype(np.int64) << (8 * back), 0)
+    prefix = (before - before[start]) * inverse[start]
+    return recent[real], prefix[real].view(np.int64), begins[real]
+
+
+def _names(recent: np.ndarray, prefix: np.ndarray) -> np.ndarray:
+    """One hash for each situation and next byte."""
+    mixed = (prefix.view(np.uint64) ^ (recent.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0xFF51AFD7ED558CCD)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(FACTOR)
+
+
+def _portions(texts: list[list[bytes]]) -> Iterator[slice]:
+    """Neighbouring texts of bounded size together."""
+    begin = size = 0
+    for number, words in enumerate(texts):
+        size += sum(map(len, words)) + len(words)
+        if size > BYTES_AT_A_TIME:
+            yield slice(begin, number + 1)
+            begin, size = number + 1, 0
+    if begin < len(texts):
+        yield slice(begin, len(texts))
+
+
+def count_situations(docs: DataFrame) -> DataFrame:
+    """Situations of all texts with their next byte: ``name``, ``recent``, ``prefix``,
+    ``times`` in the training texts (0 if only others have them) and in ``all`` texts.
+
+    ``docs`` has text and ``trains`` (boolean)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [split_words(t) for t in batch.column("text").to_pylist()]
+            trains = np.array(batch.column("trains").to_pylist(), bool)
+            for part in _portions(texts):
+                recent, prefix, _ = _situations(texts[part])
+                lengths = [sum(map(len, words)) + len(words) + 1 for words in texts[part]]
+                names = _names(recent, prefix)
+                order = np.argsort(names)
+                first = np.flatnonzero(np.append(True, np.diff(names[order]) != 0))
+                times = np.add.reduceat(np.repeat(trains[part], lengths)[order].astype(np.int64), first)
+                every, one = np.diff(np.append(first, len(names))), order[first]
+                columns = (names[one].view(np.int64), recent[one], prefix[one], times, every)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["name", "recent", "prefix", "times", "all"])
+
+    found = docs.select("text", "trains").mapInArrow(count, "name long, recent long, prefix long, times long, all long")
+    return found.groupBy("name", "recent", "prefix").agg(F.sum("times").alias("times"), F.sum("all").alias("all"))
+
+
+def _context(order: int | None) -> Column:
+    return F.col("prefix") if order is None else F.shiftright("recent", 8).bitwiseAND(F.lit((1 << 8 * order) - 1).cast("long"))
+
+
+def followers(situations: DataFrame, order: int | None) -> DataFrame:
+    """What followed each context of one length: ``context``, ``next`` (byte) and ``counts``,
+    nine floats: how often that byte followed, then for each of its bits, from the highest,
+    how often the bits before it were the same and this one was not."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bytes_after = batch.column("after")
+            owner = np.repeat(np.arange(len(batch)), bytes_after.value_lengths().to_numpy(zero_copy_only=False))
+            pairs = bytes_after.flatten()
+            place = owner * 256 + pairs.field("next").to_numpy(zero_copy_only=False)
+            sort = np.argsort(place)
+            place, same = place[sort], pairs.field("times").to_numpy(zero_copy_only=False)[sort]
+            counts = np.empty((len(place), 9), np.float32)
+            counts[:, 0] = own = same
+            for bit in range(7, -1, -1):
+                group = place >> (8 - bit)
+                first = np.flatnonzero(np.append(True, np.diff(group) != 0)) if len(group) else np.zeros(0, np.int64)
+                total = np.repeat(np.add.reduceat(same, first), np.diff(np.append(first, len(group)))) if len(group) else same
+                counts[:, bit + 1], own = total - own, total
+            yield pa.RecordBatch.from_arrays([
+                batch.column("context").take(pa.array(owner)), pa.array(place & 255),
+                pa.FixedSizeBinaryArray.from_buffers(pa.binary(36), len(place), [None, pa.py_buffer(counts.tobytes())]).cast(pa.binary()),
+            ], ["context", "next", "counts"])
+
+    cells = situations.groupBy(_context(order).alias("context"), F.col("recent").bitwiseAND(255).alias("next")).agg(F.sum("times").alias("times"))
+    together = cells.groupBy("context").agg(F.collect_list(F.struct("next", "times")).alias("after"))
+    return together.mapInArrow(spread, "context long, next long, counts binary")
+
+
+def with_counts(situations: DataFrame) -> DataFrame:
+    """Add the counts of every predictor, ``counts_0`` and so on."""
+
+    def add(df: DataFrame, number: int) -> DataFrame:
+        known = stored(followers(situations, ORDERS[number]), "followers").withColumnRenamed("counts", f"counts_{number}")
+        keyed = df.withColumns({"context": _context(ORDERS[number]), "next": F.col("recent").bitwiseAND(255)})
+        return keyed.join(broadcast_if_small(known, SMALL_TABLE_ROWS), ["context", "next"]).drop("context", "next")
+
+    return reduce(add, reversed(range(len(ORDERS))), situations)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, with their counts by row, predictor and bit, and their next bytes."""
+    for batch in batches:
+        for at in range(0, len(batch), SITUATIONS_AT_A_TIME):
+            part = batch.slice(at, SITUATIONS_AT_A_TIME)
+            columns = [np.frombuffer(b"".join(part.column(f"counts_{i}").to_pylist()), np.float32).reshape(-1, 9) for i in range(len(ORDERS))]
+            yield part, np.stack(columns, 1), part.column("recent").to_numpy() & 255
+
+
 class ByteModel:
-    """``ones`` and ``seen`` count bits by predictor and slot; ``weights`` are the mixer's, by
-    gate; ``corrections`` map binned log-odds to refined ones, by gate."""
-
-    ones: np.ndarray
-    seen: np.ndarray
-    weights: np.ndarray
-    corrections: np.ndarray
-
-    @classmethod
-    def untrained(cls, ones: np.ndarray, seen: np.ndarray) -> ByteModel:
-        centres = np.tile(np.linspace(-12, 12, CORRECTION_BINS), (GATES, 1))
-        return cls(ones, seen, np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS), np.float32), centres.astype(np.float32))
-
-    def _estimates(self, slots: np.ndarray, bit: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds of each predictor, and the gate. ``own`` counts are taken out first."""
-        column = np.arange(len(ORDERS))
-        ones, seen = self.ones[column, slots], self.seen[column, slots]
-        if own:
-            ones, seen = np.maximum(ones - bit[:, None].astype(np.float32), 0), np.maximum(seen - 1, 0)
+    """``weights`` are the mixer's, by gate; ``corrections`` map binned log-odds to refined
+    ones, by gate."""
+
+    def __init__(self) -> None:
+        self.weights = np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS), np.float32)
+        self.corrections = np.tile(np.linspace(-12, 12, CORRECTION_BINS), (GATES, 1)).astype(np.float32)
+
+    @staticmethod
+    def _estimates(counts: np.ndarray, following: np.ndarray, own: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit, from the lowest: its value, the log-odds of each predictor for a 1,
+        and the gate. ``own`` counts are taken out first."""
         few = np.float32(0.2)
-        odds = np.log((ones + few) / (np.maximum(seen - ones, 0) + few))
-        longest = len(ORDERS) - 1 - np.argmax(seen[:, ::-1] > 0, 1)
-        times = seen[np.arange(len(seen)), longest]
-        gate = longest * LEVELS + np.minimum(np.log2(times + 1) / 2, LEVELS - 1).astype(np.int64)
-        return np.clip(odds, -12, 12), gate
+        same = np.maximum(counts[:, :, 0] - np.float32(own), 0)
+        for place in range(7, -1, -1):
+            other = counts[:, :, place + 1]
+            bit = (following >> (7 - place)) & 1
+            odds = np.log((same + few) / (other + few)) * (2 * bit - 1).astype(np.float32)[:, None]
+            same = same + other
+            longest = len(ORDERS) - 1 - np.argmax(same[:, ::-1] > 0, 1)
+            times = same[np.arange(len(same)), longest]
+            gate = longest * LEVELS + np.minimum(np.log2(times + 1) / 2, LEVELS - 1).astype(np.int64)
+            yield bit, np.clip(odds, -12, 12), gate
 
     def _refined(self, gate: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = (mixed + 12) * ((CORRECTION_BINS - 1) / 24)
@@ -129,39 +208,65 @@ class ByteModel:
         table = self.corrections
         return table[gate, low] * (1 - part) + table[gate, low + 1] * part, low, part
 
-    def learn(self, words: list[bytes], rate: float = 0.3) -> None:
-        """Refine weights and corrections with these words, in their order."""
-        _, data, hashes = _contexts(words)
+    def learn(self, counts: np.ndarray, following: np.ndarray, times: np.ndarray, rate: float = 0.3) -> None:
+        """Refine weights and corrections with these situations, each occurring so many times."""
         size = GATES * CORRECTION_BINS
-        for node, bit in _bits(data):
-            odds, gate = self._estimates(_slots(hashes, node), bit, own=1)
+        for bit, odds, gate in self._estimates(counts, following, own=1):
             mixed = np.clip((odds * self.weights[gate]).sum(1), -12, 12)
-            error = bit - 1 / (1 + np.exp(-mixed))
+            error = times * (bit - 1 / (1 + np.exp(-mixed)))
             refined, low, part = self._refined(gate, mixed)
-            miss = bit - 1 / (1 + np.exp(-refined))
-            scale = np.bincount(gate, (odds**2).sum(1), GATES) + 50
+            miss = times * (bit - 1 / (1 + np.exp(-refined)))
+            scale = np.bincount(gate, times * (odds**2).sum(1), GATES) + 50
             for predictor in range(len(ORDERS)):
                 self.weights[:, predictor] += rate * np.bincount(gate, error * odds[:, predictor], GATES) / scale * len(ORDERS)
             cell = gate * CORRECTION_BINS + low
             step = np.bincount(cell, miss * (1 - part), size) + np.bincount(cell + 1, miss * part, size)
-            mass = np.bincount(cell, 1 - part, size) + np.bincount(cell + 1, part, size)
+            mass = np.bincount(cell, times * (1 - part), size) + np.bincount(cell + 1, times * part, size)
             self.corrections += (0.5 * step / (mass + 50)).reshape(self.corrections.shape).astype(np.float32)
 
-    def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """Of each word with its end byte."""
-        owner, data, hashes = _contexts(words)
-        total = np.zeros(len(words))
-        for node, bit in _bits(data):
-            odds, gate = self._estimates(_slots(hashes, node), bit, own=0)
+    def log10_probabilities(self, counts: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Of each situation's next byte."""
+        total = np.zeros(len(counts))
+        for bit, odds, gate in self._estimates(counts, following, own=0):
             refined, _, _ = self._refined(gate, np.clip((odds * self.weights[gate]).sum(1), -12, 12))
-            total -= np.bincount(owner, np.logaddexp(0, np.where(bit == 1, -refined, refined)), len(words))
+            total -= np.logaddexp(0, np.where(bit == 1, -refined, refined))
         return total / np.log(10)
 
 
-def _chunks(rows: pa.RecordBatch, size: int = WORDS_AT_A_TIME) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    for at in range(0, len(rows), size):
-        part = rows.slice(at, size)
-        yield part.column("word").to_pylist(), part.column("count").to_numpy(zero_copy_only=False)
+def train(counted: DataFrame) -> ByteModel:
+    """Learn weights and corrections from all situations of the training texts. Each task
+    learns from its part; what reaches the driver has a fixed size for each task."""
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, read = ByteModel(), 0
+        for part, counts, following in _chunks(batches):
+            times = part.column("times").to_numpy()
+            own.learn(counts, following, times)
+            read += int(times.sum())
+        yield pa.RecordBatch.from_pylist([{"read": float(read), "weights": own.weights.ravel().tolist(), "corrections": own.corrections.ravel().tolist()}])
+
+    model = ByteModel()
+    learned = [r for r in counted.where("times > 0").mapInArrow(refine, "read double, weights array<double>, corrections array<double>").collect() if r["read"]]
+    if learned:
+        share = [r["read"] for r in learned]
+        for name in ("weights", "corrections"):
+            mean = np.average([r[name] for r in learned], 0, share)
+            setattr(model, name, mean.reshape(getattr(model, name).shape).astype(np.float32))
+    return model
+
+
+def situation_costs(docs: DataFrame) -> DataFrame:
+    """``name``, ``all`` (occurrences) and ``cost`` (log10 probability of the next byte) of
+    every situation in the texts."""
+    counted = stored(with_counts(stored(count_situations(docs), "situations")), "context-counts")
+    shared = docs.sparkSession.sparkContext.broadcast(train(counted))
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, counts, following in _chunks(batches):
+            costs = shared.value.log10_probabilities(counts, following)
+            yield pa.RecordBatch.from_arrays([part.column("name"), part.column("all"), pa.array(costs, pa.float32())], ["name", "all", "cost"])
+
+    return stored(counted.mapInArrow(cost, "name long, all long, cost float"), "situation-costs")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -193,57 +298,6 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def train(words: DataFrame, words_per_task: int = 1_000_000) -> ByteModel:
-    """Train on the whole vocabulary (word, count). The model's size is fixed, so what
-    reaches the driver is bounded: a few MB for each predictor."""
-    spark, known = words.sparkSession, words.where("count > 0")
-    tasks = max(1, -(-known.count() // words_per_task))
-    known = stored(known.repartition(tasks), "known-words")
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ones, seen = np.zeros((2, len(ORDERS), SLOTS), np.float32)
-        for batch in batches:
-            for part, _ in _chunks(batch, WORDS_TO_TALLY):
-                _, data, hashes = _contexts(part)
-                for node, bit in _bits(data):
-                    slots = _slots(hashes, node)
-                    for column in range(len(ORDERS)):
-                        seen[column] += np.bincount(slots[:, column], minlength=SLOTS)
-                        ones[column] += np.bincount(slots[:, column], bit, SLOTS)
-        pieces = 64
-        for column in range(len(ORDERS)):
-            for piece in range(pieces):
-                here = slice(piece * SLOTS // pieces, (piece + 1) * SLOTS // pieces)
-                yield pa.RecordBatch.from_pylist([{"at": column * pieces + piece, "ones": ones[column, here].tobytes(), "seen": seen[column, here].tobytes()}])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = {name: sum(np.frombuffer(v.as_py(), np.float32).astype(np.float64) for v in table.column(name)) for name in ("ones", "seen")}
-        return pa.table({"at": table.column("at").slice(0, 1), **{k: [v.astype(np.float32).tobytes()] for k, v in total.items()}})
-
-    schema = "at long, ones binary, seen binary"
-    counted = known.mapInArrow(tally, schema).groupBy("at").applyInArrow(add, schema)
-    rows = stored(counted, "bit-counts").orderBy("at").toLocalIterator()
-    ones, seen = zip(*((np.frombuffer(r["ones"], np.float32), np.frombuffer(r["seen"], np.float32)) for r in rows))
-    model = ByteModel.untrained(*(np.concatenate(x).reshape(len(ORDERS), SLOTS) for x in (ones, seen)))
-    shared = spark.sparkContext.broadcast(model)
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ByteModel.untrained(shared.value.ones, shared.value.seen)
-        read = 0
-        for batch in batches:
-            for part, _ in _chunks(batch):
-                own.learn(part)
-                read += len(part)
-        yield pa.RecordBatch.from_pylist([{"read": float(read), "weights": own.weights.ravel().tolist(), "corrections": own.corrections.ravel().tolist()}])
-
-    learned = [r for r in known.mapInArrow(refine, "read double, weights array<double>, corrections array<double>").collect() if r["read"]]
-    if learned:
-        share = [r["read"] for r in learned]
-        model.weights = np.average([r["weights"] for r in learned], 0, share).reshape(model.weights.shape).astype(np.float32)
-        model.corrections = np.average([r["corrections"] for r in learned], 0, share).reshape(model.corrections.shape).astype(np.float32)
-    return model
-
-
 def _earlier(names: np.ndarray) -> np.ndarray:
     """How often each entry has occurred before."""
     order = np.argsort(names, kind="stable")
@@ -253,85 +307,118 @@ def _earlier(names: np.ndarray) -> np.ndarray:
     return out
 
 
-def score_texts(docs: DataFrame, *, frequent_words: int = 400_000) -> DataFrame:
-    """Score every text by the words of the training texts.
+class CostTable:
+    """Costs of frequent situations by slot; of those that share one, the most frequent stays."""
+
+    def __init__(self, frequent: pa.Table) -> None:
+        """``frequent`` has name and cost, most frequent first."""
+        names = frequent.column("name").to_numpy()[::-1].view(np.uint64)
+        self.names, self.costs = np.zeros(1 << TABLE_BITS, np.uint64), np.full(1 << TABLE_BITS, np.nan, np.float32)
+        slots = (names >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        self.names[slots], self.costs[slots] = names, frequent.column("cost").to_numpy()[::-1]
+
+    def find(self, names: np.ndarray) -> np.ndarray:
+        """Their costs, NaN for those that are not here."""
+        slots = (names >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        return np.where(self.names[slots] == names, self.costs[slots], np.float32(np.nan))
+
+
+def score_texts(docs: DataFrame, *, frequent_words: int = 400_000, frequent_situations: int = 2_000_000) -> DataFrame:
+    """Score every text by the training texts.
 
     ``docs`` has doc_id, text and ``trains``. Returns one row for each input row: doc_id,
     trains, ``n_bytes``, ``n_tokens`` (words and the end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (word frequencies with one added to each), ``score``
     (log10 probability by the byte model) and ``bits_per_byte``. NULL texts are empty.
 
-    Costs of the ``frequent_words`` most frequent words, a bounded table, are sent to the
-    tasks; the other words of each text join theirs.
+    Bounded tables of the most frequent words and situations are sent to the tasks; the
+    others of each text join theirs.
     """
+    context = docs.sparkSession.sparkContext
     words = stored(count_words(docs), "word-counts")
     count = F.col("count")
-    total = words.agg(F.coalesce(F.sum(count), F.lit(0)).alias("n"), F.count_if(count > 0).alias("v"), F.count_if(count == 1).alias("once")).first()
+    total = words.agg(F.coalesce(F.sum(count), F.lit(0)).alias("n"), F.count_if(count > 0).alias("v")).first()
     n, v = total["n"], total["v"]
-    new = min(max(total["once"], 1) / max(n, 2), 0.5) if n else 1.0  # chance that a word is new
-    shared = docs.sparkSession.sparkContext.broadcast(train(words))
-
-    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, counts in _chunks(batch):
-                base = np.log10((counts + 1) / (n + v + 1))
-                scores = np.log10(new * 10 ** shared.value.log10_probabilities(part) + (1 - new) * counts / max(n, 1) + 1e-300)
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary()), *map(pa.array, (counts, base, scores))], ["word", "count", "base", "score"])
-
-    costs = stored(words.mapInArrow(cost, "word binary, count long, base double, score double"), "word-costs")
-    frequent = costs.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
-    table = docs.sparkSession.sparkContext.broadcast(frequent)
+    costs = situation_costs(docs)
+    usual_words = context.broadcast(words.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow())
+    usual_costs = context.broadcast(costs.orderBy(F.desc("all"), "name").limit(frequent_situations).select("name", "cost").toArrow())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and one for each of its words that is not frequent."""
-        place = {w: i for i, w in enumerate(table.value.column("word").to_pylist())}
-        count, base, score = (np.append(table.value.column(c).to_numpy(), 0) for c in ("count", "base", "score"))
-        known, chance = count > 0, INERTIA * 10.0**score
+        """A row of sums for each text, one for each of its words that is not frequent, and
+        one for each situation that is not, with what is known of its word's cost."""
+        place = {w: i for i, w in enumerate(usual_words.value.column("word").to_pylist())}
+        counts = np.append(usual_words.value.column("count").to_numpy(), 0)
+        base, table = np.log10((counts + 1) / (n + v + 1)), CostTable(usual_costs.value)
         for batch in batches:
-            owners, rare_words, rare_owners, rare_at, rare_earlier, sums = [], [], [], [], [], []
-            for number, text in enumerate(batch.column("text").to_pylist()):
-                found = [*split_words(text), b""]
-                at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
-                rare = np.flatnonzero(at < 0)
-                own: dict[bytes, int] = {}
-                names = at.copy()
-                names[rare] = [-1 - own.setdefault(found[i], len(own)) for i in rare]
-                earlier = _earlier(names)
-                usual = np.flatnonzero(at >= 0)
-                adapted = np.log10((chance[at[usual]] + earlier[usual]) / (INERTIA + usual)).sum()
-                sums.append((sum(map(len, found)) + len(found), len(found), int(known[at[usual]].sum()), base[at[usual]].sum(), adapted))
-                rare_words += [found[i] for i in rare]
-                rare_owners += [number] * len(rare)
-                rare_at.append(rare)
-                rare_earlier.append(earlier[rare])
-            if not sums:
-                continue
-            owners = pa.array([*range(len(sums)), *rare_owners], pa.int64())
-            blank = [None] * len(sums)
-            columns = {c: batch.column(c).take(owners) for c in ("doc_id", "trains", "row")}
-            columns["word"] = pa.array(blank + rare_words, pa.binary())
-            columns["place"] = pa.array(blank + np.concatenate(rare_at).tolist(), pa.int64())
-            columns["earlier"] = pa.array(blank + np.concatenate(rare_earlier).tolist(), pa.int64())
-            for name, values in zip(("n_bytes", "n_tokens", "n_known", "base", "score"), zip(*sums)):
-                kind = pa.float64() if name in ("base", "score") else pa.int64()
-                columns[name] = pa.array([*values, *repeat(None, len(rare_words))], kind)
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            texts = [split_words(t) for t in batch.column("text").to_pylist()]
+            for part in _portions(texts):
+                recent, prefix, begins = _situations(texts[part])
+                names = _names(recent, prefix)
+                cost = table.find(names)
+                missing = np.flatnonzero(np.isnan(cost))
+                cost[missing] = 0
+                word_of = np.cumsum(begins) - 1
+                word_cost = np.bincount(word_of, cost)
+                whole = np.ones(len(word_cost), bool)
+                whole[word_of[missing]] = False
+                sums, rare_words, rare_owners, places, repeats, done = [], [], [], [], [], 0
+                for number, words_here in enumerate(texts[part], part.start):
+                    found = [*words_here, b""]
+                    at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
+                    rare = np.flatnonzero(at < 0)
+                    own: dict[bytes, int] = {}
+                    ids = at.copy()
+                    ids[rare] = [-1 - own.setdefault(found[i], len(own)) for i in rare]
+                    earlier, here, usual = _earlier(ids), slice(done, done + len(found)), at[at >= 0]
+                    # a long word's probability can be too small for a float
+                    with_earlier = np.log10(np.where(earlier > 0, INERTIA * 10.0 ** word_cost[here] + earlier, 1))
+                    adapted = np.where(earlier > 0, with_earlier, np.log10(INERTIA) + word_cost[here]) - np.log10(INERTIA + np.arange(len(found)))
+                    sums.append((sum(map(len, found)) + len(found), len(found), int((counts[usual] > 0).sum()), base[usual].sum(), adapted[whole[here]].sum()))
+                    rare_words += [found[i] for i in rare]
+                    rare_owners += [number] * len(rare)
+                    places.append(np.arange(len(found)))
+                    repeats.append(earlier)
+                    done += len(found)
+                text_of = np.repeat(np.arange(part.start, part.stop), [*map(len, places)])
+                lacking = word_of[missing]
+                owners = np.concatenate([np.arange(part.start, part.stop), np.array(rare_owners, np.int64), text_of[lacking]])
+                gap, gap_after = [None] * (len(sums) + len(rare_words)), [None] * len(missing)
+                columns = {c: batch.column(c).take(pa.array(owners)) for c in ("doc_id", "trains", "row")}
+                columns["word"] = pa.array([None] * len(sums) + rare_words + gap_after, pa.binary())
+                for name, values in (
+                    ("name", names[missing].view(np.int64)), ("place", np.concatenate(places)[lacking]),
+                    ("earlier", np.concatenate(repeats)[lacking]), ("known_cost", word_cost[lacking]),
+                ):
+                    kind = pa.float64() if name == "known_cost" else pa.int64()
+                    columns[name] = pa.concat_arrays([pa.array(gap, kind), pa.array(values, kind)])
+                for name, values in zip(("n_bytes", "n_tokens", "n_known", "base", "score"), zip(*sums)):
+                    kind = pa.float64() if name in ("base", "score") else pa.int64()
+                    columns[name] = pa.array([*values, *repeat(None, len(owners) - len(sums))], kind)
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     # The row numbers are stored together with what was looked up for them.
     numbered = docs.select("doc_id", "trains", "text", F.monotonically_increasing_id().alias("row"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = stored(numbered.mapInArrow(
-        look_up, f"doc_id {id_type}, trains boolean, row long, word binary, place long, earlier long, "
-        "n_bytes long, n_tokens long, n_known long, base double, score double",
+        look_up, f"doc_id {id_type}, trains boolean, row long, word binary, name long, place long, earlier long, "
+        "known_cost double, n_bytes long, n_tokens long, n_known long, base double, score double",
     ), "looked-up-words")
-    adapted = F.log10((INERTIA * F.pow(F.lit(10.0), F.col("score")) + F.col("earlier")) / (INERTIA + F.col("place")))
-    rare = found.where("word IS NOT NULL").select("row", "word", "place", "earlier").join(costs, "word").select(
-        "row", (F.col("count") > 0).cast("long").alias("n_known"), "base", adapted.alias("score")
+    rare_words = found.where("word IS NOT NULL").select("row", "word").join(words, "word").select(
+        "row", (count > 0).cast("long").alias("n_known"), F.log10((count + 1) / F.lit(n + v + 1)).alias("base")
     )
+    whole = found.where("name IS NOT NULL").select("row", "name", "place", "earlier", "known_cost").join(costs, "name").groupBy(
+        "row", "place", "earlier", "known_cost"
+    ).agg(F.sum("cost").alias("cost"))
+    cost, earlier = F.col("known_cost") + F.col("cost"), F.col("earlier")
+    adapted = F.when(earlier > 0, F.log10(INERTIA * F.pow(F.lit(10.0), cost) + earlier)).otherwise(F.log10(F.lit(INERTIA)) + cost)
+    rare_costs = whole.select("row", (adapted - F.log10(INERTIA + F.col("place"))).alias("score"))
     sums = ("n_known", "base", "score")
-    parts = found.where("word IS NULL").select("row", "n_bytes", "n_tokens", *sums).unionByName(rare, allowMissingColumns=True)
-    totals = parts.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_bytes", "n_tokens", *sums)))
-    return found.where("word IS NULL").select("row", "doc_id", "trains").join(totals, "row").select(
+    texts = found.where("n_bytes IS NOT NULL")
+    parts = texts.select("row", "n_bytes", "n_tokens", *sums)
+    for more in (rare_words, rare_costs):
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    totals = parts.groupBy("row").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_bytes", "n_tokens", *sums)))
+    return texts.select("row", "doc_id", "trains").join(totals, "row").select(
         "doc_id", "trains", "n_bytes", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"), "score", (-F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"),
     )

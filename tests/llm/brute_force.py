@@ -104,6 +104,21 @@ def unigram_scores(docs, trains):
     }
 
 
+def followers(docs, trains, lengths):
+    """For each length of context (None: the word so far), how often each byte followed each
+    context in the training texts."""
+    counts = {length: Counter() for length in lengths}
+    for doc, text in docs:
+        if not trains(doc):
+            continue
+        data = b" " * 8 + "".join(w + " " for w in [*spaced_words(text), ""]).encode()
+        for i in range(8, len(data)):
+            for length in lengths:
+                start = max(data.rindex(b" ", 0, i) + 1, 0 if length is None else i - length)
+                counts[length][data[start:i], data[i]] += 1
+    return counts
+
+
 def checksum_fold(doc_id, parts):
     return zlib.crc32(str(doc_id).encode()) % parts
 

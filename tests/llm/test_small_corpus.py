@@ -6,6 +6,7 @@ import os
 import random
 import struct
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +111,31 @@ def test_language_model_counts_and_order(spark, rows, docs, nothing):
     assert language_model.score_texts(nothing.withColumn("trains", F.lit(True))).count() == 0
 
 
+def test_language_model_counts_every_context(spark, rows, docs):
+    trained = docs.withColumn("trains", F.col("doc_id") % 2 == 0)
+    lengths = (1, 2, 4, None)
+    wanted = brute_force.followers(rows, lambda doc: doc % 2 == 0, lengths)
+    situations = language_model.count_situations(trained)
+    assert len(language_model.ORDERS) == len(lengths)
+    for length in lengths:
+        got = language_model.followers(situations, length).collect()
+        counts = sorted((n, r.next) for r in got if (n := int(struct.unpack("<9f", r.counts)[0])))
+        assert counts == sorted((n, following) for (_, following), n in wanted[length].items())
+        # the counts of a row add up to all that followed its context
+        totals = Counter()
+        for r in got:
+            totals[r.context] += struct.unpack("<9f", r.counts)[0]
+        assert all(sum(struct.unpack("<9f", r.counts)) == totals[r.context] for r in got)
+
+
+def test_language_model_scores_do_not_depend_on_table_sizes(docs):
+    trained = docs.withColumn("trains", F.col("doc_id") % 2 == 0)
+    few, many = (
+        {r.doc_id: r.score for r in language_model.score_texts(trained, frequent_words=n, frequent_situations=n).collect()} for n in (20, 100_000)
+    )
+    assert few == pytest.approx(many, rel=0.01)
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("com", "/fr/", "block"), ("a.com", "/", "block")]
     urls = [None, "", "no scheme", "http://", "http://A.org/xy?z", "http://b.a.org/x", "http://ba.org/x", "http://a.com/fr/1#t", "http://org", "ftp://c.com/f?r/"]
