@@ -113,7 +113,7 @@ def test_language_model_counts_and_order(spark, rows, docs, nothing):
 
 def test_language_model_counts_every_context(spark, rows, docs):
     trained = docs.withColumn("trains", F.col("doc_id") % 2 == 0)
-    lengths = (1, 2, 4, None)
+    lengths = (0, 1, 2, 3, 5, None)
     wanted = brute_force.followers(rows, lambda doc: doc % 2 == 0, lengths)
     situations = language_model.count_situations(trained)
     assert len(language_model.ORDERS) == len(lengths)
