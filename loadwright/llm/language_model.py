@@ -5,7 +5,8 @@ the text. Each byte is predicted bit by bit. Several predictors, one for each le
 context, know how often each byte followed that context in all training texts; a logistic
 mixer combines their estimates with weights chosen by a gate (the longest context that has
 been seen, and how often), and a last table corrects the mixed probability by what
-actually followed. All contexts lie inside the word.
+actually followed. Contexts cross word borders, so a word's cost depends on what stands
+before it.
 
 The last bytes and the word so far decide every estimate for the next byte. Such a
 situation is counted and costed once, wherever it stands. The counts are Spark tables with
@@ -64,6 +65,9 @@ def _situations(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.nd
     real = np.ones(len(data), bool)
     starts = np.cumsum(lengths + REACH) - lengths - REACH
     real[(starts[:, None] + np.arange(REACH)).ravel()] = False
+    recent = data.astype(np.int64)
+    for back in range(1, REACH + 1):
+        recent[back:] |= data[:-back].astype(np.int64) << (8 * back)
     begins = np.append(True, data[:-1] == 0x20)
     # a running polynomial, shifted back to the beginning of each word
     powers = np.full(len(data), FACTOR, np.uint64)
@@ -73,9 +77,6 @@ def _situations(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.nd
     terms = (data.astype(np.uint64) + np.uint64(1)) * powers
     before = np.cumsum(terms) - terms
     start = np.maximum.accumulate(np.where(begins, np.arange(len(data)), 0))
-    recent, inside = data.astype(np.int64), np.arange(len(data)) - start
-    for back in range(1, REACH + 1):
-        recent[back:] |= np.where(inside[back:] >= back, data[:-back].astype(np.int64) << (8 * back), 0)
     prefix = (before - before[start]) * inverse[start]
     return recent[real], prefix[real].view(np.int64), begins[real]
 

@@ -114,7 +114,7 @@ def followers(docs, trains, lengths):
         data = b" " * 8 + "".join(w + " " for w in [*spaced_words(text), ""]).encode()
         for i in range(8, len(data)):
             for length in lengths:
-                start = max(data.rindex(b" ", 0, i) + 1, 0 if length is None else i - length)
+                start = data.rindex(b" ", 0, i) + 1 if length is None else i - length
                 counts[length][data[start:i], data[i]] += 1
     return counts
 

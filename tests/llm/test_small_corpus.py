@@ -136,6 +136,14 @@ def test_language_model_scores_do_not_depend_on_table_sizes(docs):
     assert few == pytest.approx(many, rel=0.01)
 
 
+def test_language_model_reads_words_in_order(spark):
+    text = "red fox runs over blue hills"
+    shuffled = "hills over red blue runs fox"
+    docs = spark.createDataFrame([(i, text, True) for i in range(20)] + [(20, text, False), (21, shuffled, False)], "doc_id long, text string, trains boolean")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    assert scores[20] > scores[21] + 1
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("com", "/fr/", "block"), ("a.com", "/", "block")]
     urls = [None, "", "no scheme", "http://", "http://A.org/xy?z", "http://b.a.org/x", "http://ba.org/x", "http://a.com/fr/1#t", "http://org", "ftp://c.com/f?r/"]
