@@ -17,7 +17,6 @@ from loadwright.llm.decontamination import judge_contamination
 from loadwright.llm.storage import stored
 from loadwright.sources.tables import read_table
 
-TOXICITY_THRESHOLD = 0.5
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 #: Shorter repeats, such as license lines and set phrases, stay in the texts.
 REPEATED_BYTES = 150
@@ -28,7 +27,7 @@ SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a lexicon learned from the labelled ones finds toxic."""
     model = toxicity.learn_from_labels(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.reject_toxic(docs, model, TOXICITY_THRESHOLD)
+    return toxicity.reject_toxic(docs, model, toxicity.TOXIC_FROM)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

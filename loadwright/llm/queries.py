@@ -106,4 +106,4 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, tables_dir, "documents"), _fold("doc_id", 4) == 2
     model = toxicity.learn_from_labels(documents, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = toxicity.score_toxicity(documents, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))

@@ -31,6 +31,8 @@ LOOK_ALIKES = {
     "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
 }
 STEM_LENGTHS = (4, 5, 6)
+#: Texts with this score or a higher one count as toxic.
+TOXIC_FROM = 0.3
 
 
 class _Folding(dict):

@@ -8,9 +8,11 @@ import struct
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadwright.llm import language_model, licenses, near_duplicates, packing, repeated_passages, toxicity, url_rules, vector_search
 from loadwright.llm.decontamination import judge_contamination
 from loadwright.llm.token_counts import TokenizerFile, token_counts
@@ -224,3 +226,14 @@ def test_toxicity_learns_disguised_terms(spark):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
     assert min(scores[0], scores[1]) > 0.5 > max(scores[2], scores[3], scores[4])
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(examples.where("false"))).count() == 5
+
+
+class _FixedScores:
+    def scores(self, texts):
+        return np.array([float(t) for t in texts])
+
+
+def test_pipeline_drops_what_counts_as_toxic(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(toxicity, "learn_from_labels", lambda docs, labels: _FixedScores())
+    docs = spark.createDataFrame([(1, "0.1"), (2, "0.4"), (3, "0.9")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.reject_toxic(spark, docs, small_dir).collect()] == [1]
