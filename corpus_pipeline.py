@@ -45,9 +45,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def reject_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a ten-word passage of a benchmark item."""
+    """Drop documents that hold a ten-word passage of a benchmark item, or a shorter item whole."""
     judged = judge_contamination(docs, read_table(spark, tables_dir, "benchmark"), window_words=BENCHMARK_WORDS)
-    found = judged.where(F.col("n_hit") >= BENCHMARK_WORDS).select("doc_id").distinct()
+    found = judged.where(F.col("n_hit") > 0).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

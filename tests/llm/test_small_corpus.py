@@ -237,3 +237,10 @@ def test_pipeline_drops_what_counts_as_toxic(spark, small_dir, monkeypatch):
     monkeypatch.setattr(toxicity, "learn_from_labels", lambda docs, labels: _FixedScores())
     docs = spark.createDataFrame([(1, "0.1"), (2, "0.4"), (3, "0.9")], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.reject_toxic(spark, docs, small_dir).collect()] == [1]
+
+
+def test_pipeline_drops_short_benchmark_items(spark, ws):
+    tables = ws.path("tables")
+    spark.createDataFrame([(1, "what is the capital of france")], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Asked: what is the capital of France?"), (2, "the capital of france")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.reject_benchmark_passages(spark, docs, tables).collect()] == [2]
