@@ -11,7 +11,7 @@ judged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,6 +39,23 @@ def license_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "template string, label string, exact boolean")
 
 
+def _places(parts: Column, pairs: Column, min_share: float, max_shift: int) -> Column:
+    """Places of one template that do not overlap, from its diagonals in order."""
+
+    def judged(part: Column, number: Column) -> Column:
+        close = F.filter(F.slice(parts, number + 1, max_shift + 1), lambda p: p["diagonal"] - part["diagonal"] <= max_shift)
+        votes = F.aggregate(close, F.lit(0).cast("long"), lambda total, p: total + p["votes"])
+        return F.struct(
+            F.least(votes / pairs, F.lit(1.0)).alias("share"),
+            F.array_min(F.transform(close, lambda p: p["first_word"])).alias("first_word"),
+            F.array_max(F.transform(close, lambda p: p["last_word"])).alias("last_word"),
+        )
+
+    found = F.filter(F.transform(parts, judged), lambda place: place["share"] >= min_share)
+    free = lambda taken, place: F.coalesce(F.try_element_at(taken, F.lit(-1))["last_word"] <= place["first_word"], F.lit(True))
+    return F.aggregate(found, F.slice(found, 1, 0), lambda taken, place: F.when(free(taken, place), F.concat(taken, F.array(place))).otherwise(taken))
+
+
 def license_spans(
     docs: DataFrame, templates: DataFrame, *, min_share: float = 0.7, max_shift: int = 8, max_broadcast_pairs: int = 1_000_000
 ) -> DataFrame:
@@ -47,8 +64,9 @@ def license_spans(
     Returns doc_id, ``text_hash``, template, label, exact, ``first_word`` and
     ``last_word`` (words counted from 0) and ``share``, the part of the template's
     word pairs that the span has. Exact templates need all of them on one diagonal;
-    others at least ``min_share`` on diagonals at most ``max_shift`` apart. Templates
-    need two words or more. Repeated documents give their spans once, and texts
+    others at least ``min_share`` on diagonals at most ``max_shift`` apart. Where such
+    diagonals run on over more words than one notice can have, each place is judged by
+    the diagonals that follow it within ``max_shift``. Templates need two words or more. Repeated documents give their spans once, and texts
     that differ are kept apart even under one doc_id. NULL texts have no words.
     """
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_array(F.col("text")).alias("words"))
@@ -80,8 +98,11 @@ def license_spans(
     regions = regions.withColumn("region", F.sum("begins").over(order)).groupBy(*group, "region").agg(
         F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("share"),
         F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
-    )
-    near = regions.where((F.col("share") >= min_share) & (F.col("last_word") - F.col("first_word") <= 2 * F.col("pairs") + max_shift))
+        F.array_sort(F.collect_list(F.struct("diagonal", "votes", "first_word", "last_word"))).alias("parts"),
+    ).where(F.col("share") >= min_share)
+    fits = F.col("last_word") - F.col("first_word") <= 2 * F.col("pairs") + max_shift
+    split = regions.where(~fits).withColumn("place", F.explode(_places(F.col("parts"), F.col("pairs"), min_share, max_shift)))
+    near = regions.where(fits).drop("parts").unionByName(split.select(*group, "region", "place.share", "place.first_word", "place.last_word"))
     columns = ["doc_id", "text_hash", "template", "label", "exact", "first_word", "last_word", "share"]
     return exact.select(columns).unionByName(near.select(columns))
 

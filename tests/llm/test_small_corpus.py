@@ -99,6 +99,15 @@ def test_changed_license_notice_is_found(spark):
     assert got == {1: ("", "mit"), 2: ("", "")}
 
 
+def test_neighbouring_changed_notices_are_found(spark):
+    line = "this work is licensed under creative commons attribution\n"
+    docs = spark.createDataFrame([(n, line * n) for n in (1, 2, 5, 40)], "doc_id long, text string")
+    templates = licenses.license_templates(spark)
+    assert {r.doc_id: r.labels for r in licenses.label_licenses(docs, templates).collect()} == dict.fromkeys((1, 2, 5, 40), "cc")
+    spans = sorted((r.first_word, r.last_word) for r in licenses.license_spans(docs.where("doc_id = 40"), templates).collect())
+    assert len(spans) > 10 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_language_model_counts_and_order(spark, rows, docs, nothing):
     trains = lambda doc: doc % 2 == 0
     got = language_model.score_texts(docs.withColumn("trains", F.col("doc_id") % 2 == 0), frequent_words=20).collect()
