@@ -15,7 +15,7 @@ import bisect
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,17 +42,42 @@ class ByteLevelTokenizer:
         with open(path, encoding="utf-8") as file:
             return cls(file.read())
 
-    def encoding(self):
-        import tiktoken
-
+    def tokens(self) -> dict[bytes, int]:
+        """The bytes of every token but the special ones, with its id."""
         spec = json.loads(self.content)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        special = {t["content"] for t in spec["added_tokens"]}
         # printable bytes stand for themselves, the others for characters from 256 on
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        return {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+
+    def encoder(self, *, special: bool) -> Callable[[str], np.ndarray]:
+        """A function from a text to its ids. With ``special``, the strings of special
+        tokens in a text become those tokens, else they are plain text.
+
+        Very long runs of white space are too much for tiktoken's splitting; such texts
+        go through the slower ``tokenizers`` library.
+        """
+        import tiktoken
+
+        known = {t["content"]: t["id"] for t in json.loads(self.content)["added_tokens"]} if special else {}
+        fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=self.tokens(), special_tokens=known)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+            except ValueError:
+                return np.array(self._slow(special).encode(text, add_special_tokens=False).ids, np.uint32)
+
+        return encode
+
+    def _slow(self, special: bool):
+        from tokenizers import Tokenizer
+
+        slow = Tokenizer.from_str(self.content)
+        slow.encode_special_tokens = not special
+        return slow
 
 
 def token_pieces(
@@ -70,12 +95,11 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = shared.value.encoding()
+        encode = shared.value.encoder(special=True)
         for batch in batches:
             rows, owners = [], []
             for row, text in enumerate(batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):

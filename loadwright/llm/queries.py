@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import language_model, licenses, near_duplicates, packing, repeated_passages, toxicity, url_rules, vector_search
+from loadwright.llm import alignment, language_model, licenses, near_duplicates, packing, repeated_passages, toxicity, url_rules, vector_search
 from loadwright.llm.decontamination import judge_contamination
+from loadwright.llm.storage import stored
 from loadwright.llm.token_counts import TokenizerFile, token_counts
 from loadwright.sources.tables import read_table
 from loadwright.workspace import new_workspace
@@ -107,3 +108,16 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn_from_labels(documents, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how
+    common the pairs that meet there are in the corpus."""
+    first = packing.ByteLevelTokenizer.read(_tokenizer_path("byte_bpe_50k.json"))
+    second = alignment.PieceTokenizer(TokenizerFile.read(_tokenizer_path("piece_bpe_32k.model")))
+    aligned = alignment.aligned_texts(read_table(spark, tables_dir, "documents"), first, second)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-texts")
+    return alignment.weigh_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
