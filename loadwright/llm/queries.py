@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import alignment, language_model, licenses, near_duplicates, packing, repeated_passages, toxicity, url_rules, vector_search
+from loadwright.llm import alignment, language_model, licenses, near_duplicates, neighbour_graph, packing, repeated_passages, toxicity, url_rules, vector_search, whitening
 from loadwright.llm.decontamination import judge_contamination
 from loadwright.llm.storage import stored
 from loadwright.llm.token_counts import TokenizerFile, token_counts
@@ -121,3 +121,16 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alignment.weigh_links(aligned).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components, with variance 1 in each. A
+    deviation beyond 64 bits is NULL."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whitened_vectors(vectors, components=4).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def search_neighbour_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 20 nearest vectors for every twentieth vector, found through graphs."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbour_graph.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 20)
