@@ -24,8 +24,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,16 +121,39 @@ def _observed_rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def _write_new(df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
-    """Partitions are found in the table's folder, not listed in the catalog, where
-    they would keep their old places when a swap renames the table."""
-    conf = df.sparkSession.conf
-    before = conf.get(LIST_PARTITIONS)
-    conf.set(LIST_PARTITIONS, "false")
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
-        df.write.format("parquet").mode("errorifexists").partitionBy(*partition_by or []).saveAsTable(quoted(table))
+        yield
     finally:
-        conf.set(LIST_PARTITIONS, before)
+        spark.conf.set(key, before)
+
+
+def _partitions_in_folders(spark: SparkSession):
+    """Tables made here find their partitions in their folder. Listed in the catalog,
+    partitions would keep their old places when a swap renames the table."""
+    return _setting(spark, LIST_PARTITIONS, "false")
+
+
+def _write_new(df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
+    with _partitions_in_folders(df.sparkSession):
+        df.write.format("parquet").mode("errorifexists").partitionBy(*partition_by or []).saveAsTable(quoted(table))
+
+
+def create_table(
+    spark: SparkSession, table: str, schema: T.StructType, partition_by: Sequence[str], location: str | None = None
+) -> None:
+    """Create an empty partitioned table unless there is one. With ``location`` it holds what
+    lies in that folder."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    place = f" LOCATION {_literal(location)}" if location else ""
+    with _partitions_in_folders(spark):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}){place}"
+        )
 
 
 def _swap_in(spark: SparkSession, staging: str, table: str, properties: dict[str, str]) -> None:
@@ -221,6 +245,25 @@ def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | None =
     return _observed_rows(obs)
 
 
+def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` into the partitions that its rows belong to; what they held before is
+    replaced, and all others stay as they are.
+
+    With a partition for each run of a load, runs append to the table, and a run that was
+    stopped can be repeated without leaving rows twice. Creates the table on the first run
+    and adds columns that it lacks.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, table):
+        evolve_schema(df, table)
+    else:
+        create_table(spark, table, df.schema, partition_by)
+    aligned = aligned_to(df, spark.table(quoted(table)).schema)
+    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        aligned.write.mode("overwrite").insertInto(quoted(table))
+    spark.catalog.refreshTable(quoted(table))
+
+
 def _any_null(prefix: str, keys: Sequence[str]):
     return reduce(lambda x, y: x | y, [F.col(f"`{prefix}{k}`").isNull() for k in keys])
 
