@@ -45,6 +45,8 @@ LOAD_LOG_SCHEMA = T.StructType(
 
 #: Marks the old version of a table during a swap; the time of the swap follows.
 ASIDE = "__old_"
+#: Partition column, and property with the number of buckets, of tables that merge by bucket.
+BUCKET = "merge_bucket"
 LIST_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
@@ -268,7 +270,11 @@ def _any_null(prefix: str, keys: Sequence[str]):
     return reduce(lambda x, y: x | y, [F.col(f"`{prefix}{k}`").isNull() for k in keys])
 
 
-def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
+def _bucket(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*(F.col(f"`{k}`") for k in keys)), F.lit(buckets)).cast("int").alias(BUCKET)
+
+
+def merge_table(source: DataFrame, table: str, keys: Sequence[str], buckets: int | None = None) -> int:
     """Upsert ``source`` into ``table`` by ``keys``.
 
     * a source row whose key matches a target row replaces every column it
@@ -280,14 +286,24 @@ def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
     * new source columns are added to the table first.
 
     The merged table is written to staging and swapped in, keeping the table
-    properties. Returns the number of source rows.
+    properties. A table that is created with ``buckets`` is partitioned by a hash of its
+    keys (column ``merge_bucket``); later merges then read and rewrite only the buckets that
+    the source's keys fall into. Returns the number of source rows.
     """
     spark = source.sparkSession
     keys = list(keys)
     if not table_exists(spark, table):
-        return replace_table(source, table)
+        if not buckets:
+            return replace_table(source, table)
+        create_table(spark, table, T.StructType([*source.schema.fields, T.StructField(BUCKET, T.IntegerType())]), [BUCKET])
+        set_table_properties(spark, table, {BUCKET: str(buckets)})
 
     target = spark.table(quoted(table))
+    buckets = int(table_properties(spark, table).get(BUCKET, 0))
+    if buckets:
+        source = source.select("*", _bucket(keys, buckets))
+        touched = [r[0] for r in source.select(BUCKET).distinct().collect()]  # at most as many as there are buckets
+        target = target.where(F.col(BUCKET).isin(touched))
     not_null = reduce(lambda x, y: x & y, [F.col(f"`{k}`").isNotNull() for k in keys])
     repeated = source.where(not_null).groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     if not repeated.join(target.select(*keys), keys, "left_semi").isEmpty():
@@ -333,6 +349,9 @@ def merge_table(source: DataFrame, table: str, keys: Sequence[str]) -> int:
         obs, F.count_if(F.col("s__present")).alias("rows")
     ).drop("s__present")
 
+    if buckets:
+        replace_partitions(merged, table, [BUCKET])
+        return _observed_rows(obs)
     kept = table_properties(spark, table)
     staging = sibling(table, f"__staging_{uuid.uuid4().hex[:8]}")
     _write_new(merged, staging, partition_columns(spark, table))

@@ -70,6 +70,22 @@ def test_merge_new_and_missing_columns_keep_properties(spark, ws):
     assert loads.table_properties(spark, t)["tag.x"] == "y"
 
 
+def test_merge_rewrites_only_the_buckets_of_its_keys(spark, ws):
+    t = ws.table("bucketed")
+    files = lambda: set(spark.table(t).inputFiles())
+    first = spark.createDataFrame([(i, "old") for i in range(200)] + [(None, "x")], "id int, v string")
+    assert loads.merge_table(first, t, ["id"], buckets=16) == 201
+    before = files()
+    assert loads.merge_table(spark.createDataFrame([(7, "new", 1), (500, "new", 2)], "id int, v string, w int"), t, ["id"]) == 2
+    unchanged = before & files()
+    assert len({f.split("merge_bucket=")[1].split("/")[0] for f in before - unchanged}) <= 2 and len(unchanged) >= len(before) // 2
+    got = sorted((tuple(r) for r in spark.table(t).select("id", "v", "w").collect()), key=repr)
+    wanted = [(i, "old", None) for i in range(200) if i != 7] + [(7, "new", 1), (500, "new", 2), (None, "x", None)]
+    assert got == sorted(wanted, key=repr)
+    with pytest.raises(loads.MergeConflict):
+        loads.merge_table(spark.createDataFrame([(7, "a"), (7, "b")], "id int, v string"), t, ["id"])
+
+
 def test_load_log(spark, ws):
     log = ws.table("load_log")
     assert loads.load_log(spark, log).count() == 0
