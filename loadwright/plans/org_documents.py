@@ -34,6 +34,8 @@ ORG_DOCUMENT = T.StructType(
         T.StructField("departments", T.ArrayType(DEPARTMENT)),
     ]
 )
+#: The same documents as they come in files, where some say when the company was founded.
+ORG_FILE = T.StructType([*ORG_DOCUMENT.fields, T.StructField("founded", T.LongType())])
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
@@ -45,13 +47,14 @@ def is_one_object(body) -> Column:
     """The text is a single complete JSON object (nothing after it).
 
     Spark's JSON functions stop reading after the first value, so the text is also put
-    inside an object of its own: what follows it there is reached only if it ends where
-    its first value does."""
+    inside an object of its own: what follows it there is reached only if the text ends where
+    its first value does, or goes on with further fields. Inside an array those are no JSON."""
     body = F.col(body) if isinstance(body, str) else body
     # JSON allows space, tab, CR and LF around a value
     trimmed = F.regexp_replace(body, r"[ \t\r\n]+$", "")
     inside = F.get_json_object(F.concat(F.lit('{"text":'), body, F.lit(',"end_of_text_reached":1}')), "$.end_of_text_reached")
-    return F.json_object_keys(body).isNotNull() & trimmed.endswith("}") & F.coalesce(inside == "1", F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & trimmed.endswith("}") & F.coalesce((inside == "1") & alone, F.lit(False))
 
 
 def with_parsed(raw: DataFrame) -> DataFrame:

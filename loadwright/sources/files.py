@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadwright.functions.nested import as_type
 from loadwright.operators.loads import replace_table
 
 
@@ -38,12 +39,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df.select(*widened)
 
 
-def load_seed(spark: SparkSession, path: str, table: str, schema: T.StructType | str | None = None) -> int:
+def load_seed(
+    spark: SparkSession, path: str, table: str, schema: T.StructType | str | None = None, multi_line: bool = False
+) -> int:
     """Load a headed CSV export as a typed table, replacing what it held.
 
-    Loading the same files twice leaves the same table. Returns rows loaded.
+    Loading the same files twice leaves the same table. Texts that hold line breaks need
+    ``multi_line``. Returns rows loaded.
     """
-    return replace_table(read_csv(spark, path, schema), table)
+    return replace_table(read_csv(spark, path, schema, multi_line), table)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -65,7 +69,27 @@ def blank_text_as_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def refresh_from_csv(spark: SparkSession, path: str, table: str) -> int:
+def refresh_from_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> int:
     """Replace ``table`` with the rows of headed CSV files, types inferred from
-    the values; empty text reads as NULL. Returns rows loaded."""
-    return replace_table(blank_text_as_null(read_csv(spark, path)), table)
+    the values; empty text reads as NULL. Texts that hold line breaks need
+    ``multi_line``. Returns rows loaded."""
+    return replace_table(blank_text_as_null(read_csv(spark, path, multi_line=multi_line)), table)
+
+
+def refresh_from_json(spark: SparkSession, path: str, table: str, expected: T.StructType) -> int:
+    """Replace ``table`` with the documents of JSON files, each holding one document or an
+    array of them, over any number of lines.
+
+    The fields are found in the files, all of them together, so the result does not depend
+    on how documents are spread over files. The ``expected`` fields come first and have their
+    types whatever the files hold (``functions.nested.as_type``); further fields follow as
+    they were found. A file that is not JSON stops the load, and the table keeps its rows.
+    Returns documents loaded.
+    """
+    found = spark.read.option("multiLine", True).option("mode", "FAILFAST").json(path)
+    there = {f.name.lower(): f for f in found.schema.fields}
+    columns = []
+    for f in expected.fields:
+        source = there.pop(f.name.lower(), None)
+        columns.append((as_type(found[source.name], source.dataType, f.dataType) if source else F.lit(None).cast(f.dataType)).alias(f.name))
+    return replace_table(found.select(*columns, *(found[f"`{f.name}`"] for f in there.values())), table)

@@ -58,6 +58,6 @@ def test_rows_after_a_future_one_still_count(spark, ws):
 
 def test_text_after_an_object_is_not_a_document(spark):
     # made-up bodies
-    bodies = {'{"a":1}': True, '{"a":{"b":[1]}} \n': True, "{}": True, '{"a":1}{"b":2}': False, '{"a":1} junk}': False, '{"a":1': False, "[1]": False}
+    bodies = {'{"a":1}': True, '{"a":{"b":[1]}} \n': True, "{}": True, '{"a":1}{"b":2}': False, '{"a":1} junk}': False, '{"company":"a"},"x":{"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1}]}': False, '{"a":1}}': False, '{"a":1': False, "[1]": False}
     frame = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r.body: r.one for r in frame.withColumn("one", is_one_object("body")).collect()} == bodies
