@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.packing import ByteLevelTokenizer
-from loadwright.llm.storage import stored
+from loadwright.llm.storage import in_portions, stored
 from loadwright.llm.token_counts import TokenizerFile
 
 #: Tokens of both sides in one piece of the merge.
 PIECE_TOKENS = 1 << 16
-#: Texts aligned at a time, and the characters at which such a batch ends early.
-BATCH_TEXTS, BATCH_CHARACTERS = 256, 1 << 20
+#: Texts aligned at a time, and the bytes at which such a batch ends early.
+BATCH_TEXTS, BATCH_BYTES = 256, 1 << 20
 #: Most pairs in the table that every task looks frequent pairs up in.
 FREQUENT_PAIRS = 500_000
 #: The second id of a pair takes the lower bits; above both stands the text's row in its batch.
@@ -92,20 +92,6 @@ def overlaps(a: np.ndarray, b: np.ndarray, size: int = PIECE_TOKENS) -> tuple[np
     return tuple(np.concatenate(x) if x else none for x in (firsts, seconds, common))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of few texts, or of one where texts are long."""
-    for batch in batches:
-        lengths = np.array([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column("text")], np.int64)
-        start = total = 0
-        for row, length in enumerate(lengths):
-            if row > start and (row - start == BATCH_TEXTS or total + length > BATCH_CHARACTERS):
-                yield batch.slice(start, row - start)
-                start, total = row, 0
-            total += length
-        if start < len(batch):
-            yield batch.slice(start)
-
-
 class Aligner:
     """Aligns texts under two tokenizers; made once in each task."""
 
@@ -188,7 +174,7 @@ def aligned_texts(docs: DataFrame, first: ByteLevelTokenizer, second: PieceToken
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
-        for batch in _texts(batches):
+        for batch in in_portions(batches, "text", BATCH_TEXTS, BATCH_BYTES):
             columns = aligner.align(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values())],

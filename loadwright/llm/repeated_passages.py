@@ -1,16 +1,16 @@
-"""Repeated passages of texts, found by sorting suffixes to a limited depth.
+"""Repeated passages of texts, found by grouping suffixes in ever smaller groups.
 
-Two suffixes matter to each other only if their first ``length`` bytes are equal, so
-they are sorted by these alone, most significant digit first, and suffixes that are alone
-in their group drop out after each pass. What is left in the end are exactly the
-passages that repeat.
+Two suffixes matter to each other only if their first ``length`` bytes are equal, so they
+are grouped by these alone, in passes, and suffixes that are alone in their group drop out
+after each pass. What is left in the end are exactly the passages that repeat. Which ones
+do does not depend on the order of the suffixes, so none are sorted by their bytes.
 
-The first digit of a suffix is its anchor: the short string with the smallest hash among
+The first pass groups a suffix by its anchor: the short string with the smallest hash among
 those inside its first ``length`` bytes. Equal passages have equal anchors at equal
-places, and neighbouring suffixes mostly share one, so that the first pass needs one
-record for a run of suffixes instead of one for each. The second digit is the text
-around the anchor, where copies collapse into one record; the last one is the passage
-itself.
+places, and neighbouring suffixes mostly share one, so that this pass needs one
+record for a run of suffixes instead of one for each. The second pass groups by the text
+around the anchor, where copies collapse into one record; the last one by a hash of the
+passage itself.
 """
 
 from __future__ import annotations
@@ -24,15 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.shingles import range_hashes, scramble
-from loadwright.llm.storage import stored
+from loadwright.llm.storage import in_portions, stored
 
 ANCHOR_BYTES = 16
 #: Bits of the filter of repeated anchors (32 MB). A fuller filter lets more records pass to
 #: the second digit, where they are told apart; results do not depend on it.
 FILTER_BITS = 28
 CHUNK_BITS = 20
-BYTES_AT_A_TIME = 1 << 20
-CONTEXTS_PER_TASK = 200_000
+#: Texts handled at a time, and the bytes at which such a portion ends early.
+TEXTS_AT_A_TIME, BYTES_AT_A_TIME = 1024, 1 << 21
+#: Suffixes that the last pass compares at a time; each takes about a hundred bytes there.
+SUFFIXES_AT_A_TIME = 2_000_000
 #: Anchors are handled in so many passes, each of which frees its disk before the next.
 DIGIT_VALUES = 4
 
@@ -86,7 +88,7 @@ def _repeated_anchor_filter(docs: DataFrame, length: int) -> np.ndarray:
     """First pass: a bit for every anchor that two documents have."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_portions(batches, "text", TEXTS_AT_A_TIME, BYTES_AT_A_TIME):
             ids = batch.column("doc_id").to_numpy()
             found = [np.unique(anchors(_bytes(text), length)[0]) for text in batch.column("text")]
             hashes, owner = np.concatenate(found), np.repeat(ids, [len(f) for f in found])
@@ -145,8 +147,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each context of a repeated anchor; the bytes of equal contexts are sent
-        once by each batch."""
-        for batch in batches:
+        once by each task."""
+        sent = np.zeros(0, np.uint64)
+        for batch in in_portions(batches, "text", TEXTS_AT_A_TIME, BYTES_AT_A_TIME):
             texts = [_bytes(text) for text in batch.column("text")]
             found = []
             for data in texts:
@@ -158,7 +161,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             row = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
             anchor, first, end, names = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
             new = np.zeros(len(row), bool)
-            new[np.unique(names, return_index=True)[1]] = True
+            distinct, at = np.unique(names, return_index=True)
+            new[at[~np.isin(distinct, sent, assume_unique=True)]] = True
+            sent = np.union1d(sent, distinct)
             raw = [data.tobytes() if len(f[0]) else b"" for data, f in zip(texts, found)]
             parts = [raw[r][i:j] if n else None for n, r, i, j in zip(new.tolist(), row.tolist(), first.tolist(), end.tolist())]
             ids = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_hash")]
@@ -169,7 +174,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     schema = "doc_id long, text_hash long, first long, context long, anchor long, bytes binary"
     places = stored(docs.mapInArrow(contexts, schema), "passage-contexts")
-    buckets = max(1, -(-places.count() // (CONTEXTS_PER_TASK * DIGIT_VALUES)))
+    suffixes = places.agg(F.sum(F.octet_length("bytes") - (length - 1))).first()[0] or 0
+    buckets = max(1, -(-suffixes // (SUFFIXES_AT_A_TIME * DIGIT_VALUES)))
 
     def resolve(table: pa.Table) -> pa.Table:
         """Last pass: suffixes of each context whose passage an older document has than the

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +43,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast when ``df``, a stored table, has at most ``max_rows``
     rows. Beyond that the join shuffles both sides; the rows are the same."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def in_portions(batches: Iterator[pa.RecordBatch], column: str, most_rows: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``most_rows`` rows, in which the texts of ``column`` take about
+    ``most_bytes`` or there is just one."""
+    for batch in batches:
+        texts = batch.column(column)
+        sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32 if pa.types.is_string(texts.type) or pa.types.is_binary(texts.type) else np.int64)[
+            texts.offset : texts.offset + len(texts) + 1
+        ])
+        start = total = 0
+        for row, size in enumerate(sizes.tolist()):
+            if row > start and (row - start == most_rows or total + size > most_bytes):
+                yield batch.slice(start, row - start)
+                start, total = row, 0
+            total += size
+        if start < len(batch):
+            yield batch.slice(start)
