@@ -153,15 +153,16 @@ def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, percent:
     best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
     groups = groups_of(links(offers.withColumn("best", best).where("best = 1").select("a", "b")))
 
-    # the matrix: which groups have a shingle, and how large their texts are
+    # the matrix: which groups have a shingle, their smallest text, and how far one of them reaches
     grouped = postings.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
     grouped = stored(grouped, "grouped-shingles")
     apart = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("shingle")
     rows = stored(grouped.join(apart, "shingle"), "open-shingles")
-    matrix = rows.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    # a text of n shingles is linked with none smaller than n * percent / 100
-    meets = (F.col("group") < F.col("other")) & (F.col("high") * 100 >= F.col("n") * percent)
-    meets &= enough("n", "place", f"greatest(low, ceil(n * {percent} / 100))", "0")
+    # a pair is close enough if each text reaches the other's size from the place of the shingle on;
+    # this is enough(), solved for one side
+    reach = F.expr(f"100 * n - {100 + percent} * place")
+    matrix = rows.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max(reach).alias("reach"))
+    meets = (F.col("group") < F.col("other")) & (reach >= F.col("low") * percent) & (F.col("reach") >= F.col("n") * percent)
     asks = rows.join(matrix.withColumnRenamed("group", "other"), "shingle").where(meets).select("shingle", "text_id", "n", "place", "other")
     members = rows.select("shingle", F.col("group").alias("other"), F.col("text_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"))
     pairs = asks.join(members, ["shingle", "other"]).where(enough("n", "place", "m", "place_b"))
