@@ -115,6 +115,7 @@ def ingest_audited_backfill(
     run_name: str,
     schema_name: str,
     model_name: str,
+    columns_since: dict[str, dt.datetime] | None = None,
 ) -> None:
     """Many audited runs at once, with the same result as running
     ``ingest_audited`` batch after batch.
@@ -124,7 +125,9 @@ def ingest_audited_backfill(
     the target held for its day before it: rows stamped that day before the
     backfill, plus the rows of earlier runs of the same day - a running sum
     over the one-row-per-batch table, computed by a window. All stamped rows
-    are then appended in one write and all audit rows in another.
+    are then appended in one write and all audit rows in another. Columns that
+    files only have from some time on (``columns_since``) start a write of their own,
+    so the target gets them when they first appear.
     """
     spark = rows.sparkSession
     _, vendor = audit_names(schema_name)
@@ -157,5 +160,13 @@ def ingest_audited_backfill(
     audit = materialize(audit)
     stamps = audit.select(batch_column, F.col("audit_datetime").alias(LOAD_STAMP))
     stamped = rows.join(stamps, batch_column, "inner").select(*rows.columns, LOAD_STAMP)
-    append_table(stamped, target)
+    later = sorted((columns_since or {}).items(), key=lambda c: c[1])
+    stamp = F.col(LOAD_STAMP)
+    for number in range(len(later) + 1):
+        part = stamped.drop(*(c for c, _ in later[number:]))
+        if number:
+            part = part.where(stamp >= F.lit(later[number - 1][1]))
+        if number < len(later):
+            part = part.where(stamp < F.lit(later[number][1]))
+        append_table(part, target)
     append_table(audit.drop(batch_column), audit_table)

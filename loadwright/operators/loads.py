@@ -214,13 +214,18 @@ def replace_table(
     """
     spark = df.sparkSession
     counted, obs = _count_observed(df)
+    staging = sibling(table, f"__staging_{uuid.uuid4().hex[:8]}")
     if not table_exists(spark, table):
-        _write_new(counted, table, partition_by)
-        set_table_properties(spark, table, properties or {})
+        if not properties:
+            _write_new(counted, table, partition_by)
+            return _observed_rows(obs)
+        # a table never shows without its properties
+        _write_new(counted, staging, partition_by)
+        set_table_properties(spark, staging, properties)
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {quoted(table)}")
         return _observed_rows(obs)
     kept = table_properties(spark, table)
     kept.update(properties or {})
-    staging = sibling(table, f"__staging_{uuid.uuid4().hex[:8]}")
     if partition_by is None:
         partition_by = [c for c in partition_columns(spark, table) if c in df.columns]
     _write_new(counted, staging, partition_by)

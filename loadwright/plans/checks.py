@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,10 +81,8 @@ def check_failures(spark: SparkSession, tables_dir: str, checks: list[Check]) ->
                     F.col("failures").cast("bigint").alias("failures"),
                 )
             )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    nothing = spark.createDataFrame([], "table_name string, column_name string, check_name string, failures bigint")
+    return reduce(DataFrame.unionByName, parts, nothing)
 
 
 def run_checks(spark: SparkSession, tables_dir: str, results_table: str, checks: list[Check]) -> DataFrame:

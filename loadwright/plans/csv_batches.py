@@ -174,15 +174,16 @@ def ingest_csv_audited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivered file as one audited run into a stamped target and
     return the audit table (one row per run).
 
-    The runs are replayed set-wise (``ingest_audited_backfill``): all stamped
-    rows go to the target in one append, and each run's audit counts are
+    The runs are replayed set-wise (``ingest_audited_backfill``): stamped
+    rows go to the target in two appends, before and after files had the note column, and each run's audit counts are
     derived from the per-file table, exactly as file-by-file runs would record
     them. ``main`` runs a single file.
     """
     ws = new_workspace(spark, "ingest_csv_audited")
     target, audit = ws.table(f"{SCHEMA_NAME}__{MODEL_NAME}"), ws.table("dq_audit")
     ingest_audited_backfill(
-        csv_rows(spark, tables_dir), "batch_id", "received_at", target, audit, RUN_NAME, SCHEMA_NAME, MODEL_NAME
+        csv_rows(spark, tables_dir), "batch_id", "received_at", target, audit, RUN_NAME, SCHEMA_NAME, MODEL_NAME,
+        columns_since={"note": NOTE_COLUMN_SINCE},
     )
     return spark.table(audit)
 

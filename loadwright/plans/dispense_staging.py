@@ -59,7 +59,7 @@ def stage_batches(
 ) -> int:
     """One staging run: append the vendor's rows of the given batches (all of
     its batches when ``batch_ids`` is None) unchanged, tag the table from the
-    rules, run the table's unique and not-null checks and log the load.
+    rules, run the table's unique and not-null checks and log each batch.
 
     Nothing is de-duplicated: rerunning a batch appends it again. Raises
     ``CheckSuiteFailed`` after writing the verdicts when a check errors.
@@ -73,7 +73,13 @@ def stage_batches(
         rows = rows.where(F.col("batch_id").isin(list(batch_ids)))
     added = append_table(rows, staging)
     tags.apply_rules(spark, staging, rules, rule_table_name)
-    record_load(spark, log_table, staging, "append", added, at)
+    # one log row for each batch, as if each were a run of its own
+    at = at or dt.datetime.now(dt.timezone.utc)
+    batches = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("added_rows")).select(
+        F.lit(staging).alias("table_name"), F.col("batch_id").cast("string").alias("load_id"),
+        F.lit(at).alias("committed_at"), F.lit("append").alias("mode"), "added_rows",
+    )
+    append_table(batches, log_table)
 
     staged = spark.table(quoted(staging))
     parts = []

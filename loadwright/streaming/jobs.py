@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from loadwright.functions.columns import utc_day, vendor_of
 from loadwright.operators.audit import AUDIT_SCHEMA, LOAD_STAMP, audit_names
-from loadwright.operators.loads import quoted, replace_table, table_exists, table_properties
+from loadwright.operators.loads import quoted, replace_partitions, replace_table, table_exists, table_properties
 from loadwright.operators.versions import latest_per_key
 from loadwright.plans.dispense_reports import STATUS_COLUMNS, STATUS_ORDER
 from loadwright.plans.org_documents import with_parsed
@@ -146,20 +146,38 @@ def hourly_counts(batch: DataFrame) -> DataFrame:
     )
 
 
+def add_up_hours(spark: SparkSession, base: str, table: str, days: list) -> None:
+    """Bring the hours of some days up to date in ``table``; other days are not touched."""
+    if not days:
+        return
+    # the bounds reach the scan, which then skips files of other days
+    day = utc_day("hour_start")
+    near = F.col("hour_start").between(F.lit(min(days)).cast("timestamp") - F.expr("INTERVAL 1 DAY"), F.lit(max(days)).cast("timestamp") + F.expr("INTERVAL 2 DAYS"))
+    parts = read_epochs(spark, base, HOURLY_SCHEMA).where(near & day.isin(days))
+    totals = parts.groupBy("hour_start", "vendor").agg(
+        F.sum("rows").alias("rows"), F.sum("total_amount").cast("decimal(23,2)").alias("total_amount")
+    )
+    replace_partitions(totals.withColumn("day", day), table, ["day"])
+
+
 def stream_hourly_counts_job(
-    spark: SparkSession, landing: str, schema: T.StructType, base: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, schema: T.StructType, base: str, checkpoint: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Maintain hourly counts per vendor. Each micro-batch appends its own counts
-    and sums; the current table adds them up. No state is kept and no watermark is
-    needed, so a row counts however late it arrives."""
+    """Maintain hourly counts per vendor in ``table``. Each micro-batch appends its own counts
+    and sums below ``base``; then the days that it touched are added up anew. No state is kept
+    and no watermark is needed, so a row counts however late it arrives."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(hourly_counts(batch), base, epoch_id)
+        counts = hourly_counts(batch)
+        write_epoch(counts, base, epoch_id)
+        days = counts.select(utc_day("hour_start").alias("day")).distinct().collect()  # few, even with late rows
+        add_up_hours(batch.sparkSession, base, table, [r["day"] for r in days if r["day"]])
 
     run(arriving(spark, landing, schema, files_per_batch), checkpoint, sink)
-    return read_epochs(spark, base, HOURLY_SCHEMA).groupBy("hour_start", "vendor").agg(
-        F.sum("rows").alias("rows"), F.sum("total_amount").cast("decimal(23,2)").alias("total_amount")
-    )
+    if not table_exists(spark, table):
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    spark.catalog.refreshTable(quoted(table))
+    return spark.table(quoted(table)).select("hour_start", "vendor", "rows", "total_amount")
 
 
 # --------------------------------------------------------------------------- documents

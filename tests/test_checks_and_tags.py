@@ -247,3 +247,26 @@ def test_csv_ingest_entry_point_runs_twice(spark, ws, tmp_path):
     assert [(r.source_count, r.target_count) for r in rows] == [(2, 0), (2, 2), (2, 0)]
     assert {r.vendor for r in rows} == {"ledger"}
     assert spark.table(quoted(target)).count() == 6
+
+
+def test_no_rules_give_no_verdicts(spark, ws, small_dir):
+    from loadwright.plans.checks import run_checks
+
+    assert run_checks(spark, small_dir, ws.table("verdicts"), []).count() == 0
+
+
+def test_audited_backfill_adds_columns_when_they_appear(spark, ws, monkeypatch):
+    import datetime as dt
+
+    from loadwright.operators import audit
+
+    day = dt.datetime(2025, 7, 1)
+    rows = [(1, 1, None, day - dt.timedelta(days=1)), (2, 2, "new", day), (3, 3, None, day + dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "id int, batch_id int, note string, received_at timestamp")
+    written, append = [], audit.append_table
+    monkeypatch.setattr(audit, "append_table", lambda part, table: written.append((table, "note" in part.columns)) or append(part, table))
+    target = ws.table("t")
+    ingest_audited_backfill(df, "batch_id", "received_at", target, ws.table("a"), "dag", "raw_x_v", "m", {"note": day})
+    assert [has_note for table, has_note in written if table == target] == [False, True]
+    assert sorted(tuple(r) for r in spark.table(target).select("id", F.coalesce("note", F.lit("")))
+                  .collect()) == [(1, ""), (2, "new"), (3, "")]

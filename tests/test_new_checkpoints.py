@@ -50,7 +50,7 @@ def test_rows_after_a_future_one_still_count(spark, ws):
     for part, at in enumerate((day + dt.timedelta(days=90), day)):
         spark.createDataFrame([("north", Decimal("2.50"), at)], schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
         out = stream_hourly_counts_job(
-            spark, f"{base}/landing", spark.createDataFrame([], schema).schema, f"{base}/out", f"{base}/checkpoint"
+            spark, f"{base}/landing", spark.createDataFrame([], schema).schema, f"{base}/out", f"{base}/checkpoint", ws.table("hourly")
         )
         assert out.agg(F.sum("rows")).first()[0] == part + 1
     assert out.count() == 2

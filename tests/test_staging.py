@@ -71,6 +71,15 @@ def test_stage_vendor_batches_one_run_per_batch(spark, ws, small_dir):
     assert tags.column_tags(spark, staging).where("column_name = 'note'").first().classification == "restricted"
 
 
+def test_staging_many_batches_logs_each(spark, ws, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/dispense_feed.parquet")
+    rules = spark.read.parquet(f"{small_dir}/tag_rules.parquet")
+    dispense_staging.stage_batches(feed, "ravenrx", ws.table("stg"), ws.table("log"), ws.table("results"), rules, [])
+    logged = {(r.load_id, r.added_rows) for r in load_log(spark, ws.table("log")).collect()}
+    counts = dispense_staging.vendor_rows(feed, "ravenrx").groupBy("batch_id").count().collect()
+    assert logged == {(str(r["batch_id"]), r["count"]) for r in counts}
+
+
 def test_cursor_keeps_rows_at_or_after_mark(spark, ws):
     from loadwright.operators.loads import replace_table
 

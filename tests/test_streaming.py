@@ -39,9 +39,9 @@ def test_hourly_counts_keep_rows_weeks_late(spark, ws):
     late = [(" RavenRx", Decimal("5.00"), day - dt.timedelta(days=59), day + dt.timedelta(hours=1))]
     landing, checkpoint, out = ws.path("landing"), ws.path("checkpoint"), ws.path("hourly")
     spark.createDataFrame(first, schema).write.parquet(f"{landing}/a")
-    streams.stream_hourly_counts_job(spark, landing, spark.createDataFrame(first, schema).schema, out, checkpoint)
+    streams.stream_hourly_counts_job(spark, landing, spark.createDataFrame(first, schema).schema, out, checkpoint, ws.table("hourly"))
     spark.createDataFrame(late, schema).write.parquet(f"{landing}/b")
-    got = streams.stream_hourly_counts_job(spark, landing, spark.createDataFrame(first, schema).schema, out, checkpoint)
+    got = streams.stream_hourly_counts_job(spark, landing, spark.createDataFrame(first, schema).schema, out, checkpoint, ws.table("hourly"))
     rows = sorted((r.hour_start, r.vendor, r.rows, int(r.total_amount)) for r in got.collect())
     assert rows == [
         (dt.datetime(2025, 1, 1, 10), "ravenrx", 1, 5),
