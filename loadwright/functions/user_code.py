@@ -6,6 +6,8 @@
 * ``apply_packaged_function`` ships a library packed as an archive (zip or
   tar) and runs one of its batch functions over the rows with
   ``mapInPandas``, so the function sees pandas batches, never the whole table.
+* ``apply_to_ordered_groups`` ships modules with a function that reads the rows of a
+  group in order and returns rows of its own.
 
 Each file or archive is added to the session once; later calls reuse it.
 Workers import through the folder Spark places shipped files in, so the
@@ -17,16 +19,22 @@ import works whatever the worker's working directory. Files given at launch
 from __future__ import annotations
 
 import importlib
+import itertools
+import operator
 import os
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+#: Rows that a function over groups returns at a time.
+RESULTS_AT_A_TIME = 10_000
 _SHIPPED: dict[str, set[str]] = {}
 
 
@@ -106,3 +114,27 @@ def apply_packaged_function(
             yield fn(batch)
 
     return df.mapInPandas(run, schema)
+
+
+def apply_to_ordered_groups(
+    df: DataFrame, group: str, order: Sequence[Column | str], ref: str, schema: T.StructType | str, py_files: Iterable[str] = ()
+) -> DataFrame:
+    """Run ``module.function(key, rows)`` for every value of ``group``, NULL included.
+
+    ``rows`` gives the group's rows one after the other, as dicts in the given order, and the
+    function yields rows of its own, as dicts shaped as ``schema``. A group passes through one
+    task in a single pass but is never held in memory. Rows that the function leaves unread
+    are skipped.
+    """
+    ship_py_files(df.sparkSession, py_files)
+    out = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fn = _resolve(ref)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        results = (result for key, mine in itertools.groupby(rows, operator.itemgetter(group)) for result in fn(key, mine))
+        while part := list(itertools.islice(results, RESULTS_AT_A_TIME)):
+            yield pa.RecordBatch.from_pylist(part, arrow)
+
+    return df.repartition(F.col(group)).sortWithinPartitions(F.col(group), *order).mapInArrow(run, out)

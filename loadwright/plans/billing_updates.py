@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.operators.extracts import append_new_rows
 from loadwright.operators.loads import append_table, merge_table, quoted, record_load, table_exists
 from loadwright.plans.billing import ITEM_KEY
 from loadwright.plans.dispense_staging import since_high_water_mark
@@ -54,3 +55,14 @@ def billing_items_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     merge_latest_items(source.where(F.col("erdat") < SECOND_HALF_YEAR), target, quarantine, log)
     merge_latest_items(source, target, quarantine, log)
     return spark.table(target).select(items.columns)
+
+
+def append_billing_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append what two full extracts of the billing items bring: the items, then the same with
+    all later changes, of which some are dated before the newest item."""
+    ws = new_workspace(spark, "append_billing_extracts")
+    target, ledger, log = ws.table("billing_extracted"), ws.table("extract_ledger"), ws.table("extract_log")
+    items = read_table(spark, tables_dir, "billing_items")
+    for extract in (items, items.unionByName(read_table(spark, tables_dir, "billing_changes"))):
+        append_new_rows(extract, target, ledger, log, "erdat")
+    return spark.table(target).select(*items.columns, "run", "below_cursor")

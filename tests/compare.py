@@ -62,3 +62,8 @@ def diff(spark_rows, duck_rows, limit=5):
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark {len(a)} rows, duckdb {len(b)} rows\nonly spark: {only_a}\nonly duckdb: {only_b}"
+
+
+def first_rows(key, rows):
+    """A function over groups: the first row of each."""
+    yield next(iter(rows))
