@@ -270,3 +270,33 @@ def test_audited_backfill_adds_columns_when_they_appear(spark, ws, monkeypatch):
     assert [has_note for table, has_note in written if table == target] == [False, True]
     assert sorted(tuple(r) for r in spark.table(target).select("id", F.coalesce("note", F.lit("")))
                   .collect()) == [(1, ""), (2, "new"), (3, "")]
+
+
+def test_stored_failures_are_as_many_as_counted(spark, sf_dir):
+    from loadwright.plans.check_failures import FAILURE_SCHEMA, store_check_failures
+
+    stored = store_check_failures(spark, sf_dir)
+    assert stored.schema.simpleString() == spark.createDataFrame([], FAILURE_SCHEMA).schema.simpleString()
+    keys = ["table_name", "column_name", "check_name"]
+    counted = {tuple(r[k] for k in keys): r.failures for r in checks.run_check_suite(spark, sf_dir).collect()}
+    found = {tuple(r[k] for k in keys): r["count"] for r in stored.groupBy(*keys).count().collect()}
+    assert found == {k: n for k, n in counted.items() if n}
+    repeated = stored.where("check_name = 'unique' AND table_name = 'dispense_feed'")
+    feed = spark.read.parquet(f"{sf_dir}/dispense_feed.parquet").where("id IS NOT NULL")
+    assert repeated.agg(F.sum("failing_rows")).first()[0] == feed.count() - feed.groupBy("id").count().where("count = 1").count()
+    assert stored.where("check_name = 'not_null'").where(~F.col("record").contains("null")).count() == 0
+
+
+def test_variance_failures_count_down_and_may_be_unknown(spark):
+    import datetime as dt
+
+    from loadwright.plans.check_failures import variance_rows
+
+    day = dt.datetime(2025, 1, 1)
+    # made-up loads: half the rows, none before, a single load
+    loads = [("half", 1, day, 4), ("half", 2, day + dt.timedelta(1), 2), ("new", 1, day, 0), ("new", 2, day, 9), ("one", 1, day, 5)]
+    got = variance_rows(spark.createDataFrame(loads, "table_name string, snapshot_id long, committed_at timestamp, added_rows long"))
+    rows = {}
+    for r in got.collect():
+        rows.setdefault((r.table_name, None if r.change is None else float(r.change)), []).append(r.generated_record)
+    assert {k: sorted(v, key=lambda n: n or 0) for k, v in rows.items()} == {("half", -50.0): list(range(-50, 2)), ("new", None): [None], ("one", 0.0): [0, 1]}
