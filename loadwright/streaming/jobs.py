@@ -157,7 +157,8 @@ def add_up_hours(spark: SparkSession, base: str, table: str, days: list) -> None
     totals = parts.groupBy("hour_start", "vendor").agg(
         F.sum("rows").alias("rows"), F.sum("total_amount").cast("decimal(23,2)").alias("total_amount")
     )
-    replace_partitions(totals.withColumn("day", day), table, ["day"])
+    # a day's hours and vendors are few: one file
+    replace_partitions(totals.withColumn("day", day).repartition("day"), table, ["day"])
 
 
 def stream_hourly_counts_job(
