@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadwright.functions.columns import utc_day, vendor_of
+from loadwright.functions.columns import utc_day, utc_month, vendor_of
 from loadwright.operators.audit import AUDIT_SCHEMA, LOAD_STAMP, audit_names
 from loadwright.operators.loads import quoted, replace_partitions, replace_table, table_exists, table_properties
 from loadwright.operators.versions import latest_per_key
@@ -146,33 +146,35 @@ def hourly_counts(batch: DataFrame) -> DataFrame:
     )
 
 
-def add_up_hours(spark: SparkSession, base: str, table: str, days: list) -> None:
-    """Bring the hours of some days up to date in ``table``; other days are not touched."""
-    if not days:
+def add_up_hours(spark: SparkSession, base: str, table: str, months: list) -> None:
+    """Bring the hours of some months (their first days) up to date in ``table``; other months
+    are not touched."""
+    if not months:
         return
-    # the bounds reach the scan, which then skips files of other days
-    day = utc_day("hour_start")
-    near = F.col("hour_start").between(F.lit(min(days)).cast("timestamp") - F.expr("INTERVAL 1 DAY"), F.lit(max(days)).cast("timestamp") + F.expr("INTERVAL 2 DAYS"))
-    parts = read_epochs(spark, base, HOURLY_SCHEMA).where(near & day.isin(days))
+    # the bounds reach the scan, which then skips files of other times
+    month = utc_month("hour_start")
+    first, last = (F.lit(m).cast("timestamp") for m in (min(months), max(months)))
+    near = F.col("hour_start").between(first - F.expr("INTERVAL 1 DAY"), last + F.expr("INTERVAL 32 DAYS"))
+    parts = read_epochs(spark, base, HOURLY_SCHEMA).where(near & month.isin(months))
     totals = parts.groupBy("hour_start", "vendor").agg(
         F.sum("rows").alias("rows"), F.sum("total_amount").cast("decimal(23,2)").alias("total_amount")
     )
-    # a day's hours and vendors are few: one file
-    replace_partitions(totals.withColumn("day", day).repartition("day"), table, ["day"])
+    # a month's hours and vendors are few: one file
+    replace_partitions(totals.withColumn("month", month).repartition("month"), table, ["month"])
 
 
 def stream_hourly_counts_job(
     spark: SparkSession, landing: str, schema: T.StructType, base: str, checkpoint: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain hourly counts per vendor in ``table``. Each micro-batch appends its own counts
-    and sums below ``base``; then the days that it touched are added up anew. No state is kept
+    and sums below ``base``; then the months that it touched are added up anew. No state is kept
     and no watermark is needed, so a row counts however late it arrives."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         counts = hourly_counts(batch)
         write_epoch(counts, base, epoch_id)
-        days = counts.select(utc_day("hour_start").alias("day")).distinct().collect()  # few, even with late rows
-        add_up_hours(batch.sparkSession, base, table, [r["day"] for r in days if r["day"]])
+        months = counts.select(utc_month("hour_start").alias("month")).distinct().collect()  # few, even with late rows
+        add_up_hours(batch.sparkSession, base, table, [r["month"] for r in months if r["month"]])
 
     run(arriving(spark, landing, schema, files_per_batch), checkpoint, sink)
     if not table_exists(spark, table):
