@@ -108,6 +108,34 @@ def test_neighbouring_changed_notices_are_found(spark):
     assert len(spans) > 10 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_license_labels_need_the_words_of_a_notice_in_order(spark):
+    whole, label = licenses.NOTICES[1]
+    words = whole.split()
+    shuffled = " ".join(" ".join(words[i : i + 2]) for i in range(len(words) - 2, -1, -2))
+    texts = {
+        "": ["the license " * n for n in (10, 14, 20, 40, 5000)] + [shuffled, " ".join(words[:10])],
+        label: [whole, whole + " " + whole, " ".join(words[3:]), (whole + "\n") * 300, "the license " * 30 + whole, whole.replace("this file", "any of these files")],
+    }
+    rows = [(i, t, l) for i, (t, l) in enumerate((t, l) for l, some in texts.items() for t in some)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    templates = licenses.license_templates(spark).where("NOT exact")
+    got = {r.doc_id: r.labels for r in licenses.label_licenses(docs, templates).collect()}
+    assert got == {i: wanted for i, _, wanted in rows}
+    spans = licenses.license_spans(docs.where(F.col("text").startswith(whole + "\n")), templates).where(F.col("template") == whole)
+    assert sorted(r.first_word for r in spans.collect()) == [n * len(words) for n in range(300)]
+
+
+def test_long_license_templates(spark):
+    draw = random.Random(5)
+    words = draw.choices([f"w{i}" for i in range(60)], k=200)
+    changed = [w for i, w in enumerate(words) if i % 20]
+    docs = spark.createDataFrame([(1, "before " + " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[:100]))], "doc_id long, text string")
+    for exact, wanted in ((True, {1: 1.0}), (False, {1: 1.0, 2: 0.9})):
+        templates = spark.createDataFrame([(" ".join(words), "long", exact)], "template string, label string, exact boolean")
+        got = {r.doc_id: r.share for r in licenses.license_spans(docs, templates, max_shift=12).collect()}
+        assert got == pytest.approx(wanted, abs=0.02)
+
+
 def test_language_model_counts_and_order(spark, rows, docs, nothing):
     trains = lambda doc: doc % 2 == 0
     got = language_model.score_texts(docs.withColumn("trains", F.col("doc_id") % 2 == 0), frequent_words=20).collect()
