@@ -4,7 +4,8 @@ A text is known to the cache by the SHA-256 digest of its normalised content,
 and a tokenizer by the digest of its file and library version. Counting joins
 the digests to the stored counts, encodes each distinct missing text once, and
 appends the new counts, so that a later run over an overlapping corpus encodes
-only what is new.
+only what is new. Only digests are shuffled to find that out; texts move when they
+have to be encoded.
 """
 
 from __future__ import annotations
@@ -74,12 +75,14 @@ def token_counts(
     id_column: str = "doc_id",
     text_column: str = "text",
     normalise: Callable[[Column], Column] = keep_text,
+    max_listed: int = 1_000_000,
 ) -> DataFrame:
     """Count the tokens of every text: id, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     ``cache_path`` is a folder all executors reach; it is created when missing.
     Every input row gives one row, repeated rows too. NULL texts count as empty,
-    NULL ids are kept, other columns are ignored.
+    NULL ids are kept, other columns are ignored. Up to ``max_listed`` missing digests
+    (32 bytes each) are sent to where the texts are; more of them are joined by a shuffle.
     """
     spark = docs.sparkSession
     text = normalise(F.col(text_column))
@@ -89,11 +92,12 @@ def token_counts(
     path = f"{cache_path.rstrip('/')}/{tokenizer.version}"
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(path)  # so that it can be read
     cache = spark.read.schema(CACHE_SCHEMA).parquet(path)
-    missing = (
-        docs.select(F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("content"))
-        .dropDuplicates(["digest"])
-        .join(cache, "digest", "left_anti")
-    )
+    missing = stored(keyed.select("digest").distinct().join(cache, "digest", "left_anti"), "missing-digests")
+    texts = docs.select(F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("content"))
+    if missing.count() <= max_listed:
+        texts = texts.join(F.broadcast(missing), "digest", "left_semi").dropDuplicates(["digest"])
+    else:  # copies go before the shuffle, so that a very common text is no hot key
+        texts = texts.dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +106,7 @@ def token_counts(
             counts = pa.array(count(batch.column("content").to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), counts], ["digest", "n_tokens"])
 
-    missing.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(path)
+    texts.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(path)
     # runs at the same time may have appended one digest twice
     counts = stored(spark.read.schema(CACHE_SCHEMA).parquet(path).dropDuplicates(["digest"]), "token-counts")
     return keyed.join(counts, "digest").drop("digest")

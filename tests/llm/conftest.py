@@ -9,7 +9,7 @@ import pytest
 
 ODD_TEXTS = [
     None, "", " \t\n", "one", "É é K naïve", "a▁b", "<|endoftext|> and <s> are plain text", "\x00\x01", "日本語 text 🙂",
-    " leading", "trailing  ", "x" * 3000, "\n" * 1_200_000, "word " * 40_000,
+    " leading", "trailing  ", "An MIT License, or the mit license\n" * 3, "x" * 3000, "\n" * 1_200_000, "word " * 40_000,
 ]
 
 
