@@ -31,6 +31,8 @@ ANCHOR_BYTES = 16
 #: the second digit, where they are told apart; results do not depend on it.
 FILTER_BITS = 28
 CHUNK_BITS = 20
+#: Slots for the contexts that a task has sent (32 MB).
+RECENT_BITS = 22
 #: Texts handled at a time, and the bytes at which such a portion ends early.
 TEXTS_AT_A_TIME, BYTES_AT_A_TIME = 1024, 1 << 21
 #: Suffixes that the last pass compares at a time; each takes about a hundred bytes there.
@@ -114,6 +116,22 @@ def _repeated_anchor_filter(docs: DataFrame, length: int) -> np.ndarray:
     return filter_.ravel()
 
 
+class _Recent:
+    """Remembers hashes in a table of fixed size, where a newer one takes the slot of an
+    older one. It may forget a hash, but never takes a new one for known."""
+
+    def __init__(self) -> None:
+        self.slots = np.zeros(1 << RECENT_BITS, np.uint64)
+        self.slots[0] = ~np.uint64(0)  # zero belongs here, this value elsewhere
+
+    def add(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of these distinct hashes are not remembered; all are from now on."""
+        slot = (hashes >> np.uint64(64 - RECENT_BITS)).astype(np.int64)
+        new = self.slots[slot] != hashes
+        self.slots[slot] = hashes
+        return new
+
+
 def _owned_runs(contexts: list[np.ndarray], owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of suffixes whose passages have the same smallest owner: the context's number, the
     run's first byte and its end in the context, and that owner."""
@@ -147,8 +165,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each context of a repeated anchor; the bytes of equal contexts are sent
-        once by each task."""
-        sent = np.zeros(0, np.uint64)
+        once by each task, or seldom again."""
+        sent = _Recent()
         for batch in in_portions(batches, "text", TEXTS_AT_A_TIME, BYTES_AT_A_TIME):
             texts = [_bytes(text) for text in batch.column("text")]
             found = []
@@ -161,9 +179,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             row = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
             anchor, first, end, names = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
             new = np.zeros(len(row), bool)
-            distinct, at = np.unique(names, return_index=True)
-            new[at[~np.isin(distinct, sent, assume_unique=True)]] = True
-            sent = np.union1d(sent, distinct)
+            distinct, at = np.unique(names.astype(np.uint64), return_index=True)
+            new[at[sent.add(distinct)]] = True
             raw = [data.tobytes() if len(f[0]) else b"" for data, f in zip(texts, found)]
             parts = [raw[r][i:j] if n else None for n, r, i, j in zip(new.tolist(), row.tolist(), first.tolist(), end.tolist())]
             ids = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_hash")]

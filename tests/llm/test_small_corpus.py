@@ -66,6 +66,18 @@ def test_repeated_passages(rows, docs, nothing):
     assert repeated_passages.remove_repeated(nothing).count() == 0
 
 
+def test_recent_hashes_are_never_taken_for_known():
+    recent, seen = repeated_passages._Recent(), set()
+    draw = np.random.default_rng(3)
+    pool = np.append(draw.integers(0, 2**64, 500, np.uint64), [np.uint64(0), ~np.uint64(0)])
+    for _ in range(20):
+        some = np.unique(draw.choice(pool, 60))
+        new = recent.add(some)
+        assert all(new[[h not in seen for h in some.tolist()]])
+        seen.update(some.tolist())
+    assert recent.add(some).sum() == 0
+
+
 def test_whole_characters_stay(spark):
     shared = "é" * 40
     docs = spark.createDataFrame([(1, "x" + shared), (2, "yy" + shared + "z")], "doc_id long, text string")
