@@ -193,3 +193,21 @@ def test_best_match_per_person_equals_brute_force(spark, small_dir):
             best[left] = (current[0], current[1], count)
     got = {r.left_id: (r.right_id, r.score, r.candidates) for r in people_jobs.best_match_per_person(spark, small_dir).collect()}
     assert got == best
+
+
+def test_many_people_of_one_name(spark):
+    """Made-up people: thousands of one name pair up completely, and few edges connect them."""
+    from loadwright.operators.graph import connected_components
+    from loadwright.operators.linkage import link_edges, similarity_tables
+
+    schema = "person_id long, first_name string, last_name string, age string"
+    many = [(n, "Marta", "Keller", str(n % 50)) for n in range(2500)]
+    left = people_for_linkage(spark.createDataFrame([*many, (2500, "Marta", "Novak", "7"), (2501, "Ian", "Li", "8")], schema))
+    right = people_for_linkage(spark.createDataFrame([(9000 + n, "Marta", "Keller", str(n % 50)) for n in range(1200)], schema))
+    links = link_records(left, right)
+    assert links.count() == 2500 * 1200 + 24  # Marta Novak shares her first name and age with 24
+    assert links.select("left_id", "right_id").distinct().count() == links.count()
+    edges = link_edges(left, right, *similarity_tables(left, right))
+    assert edges.count() < 3 * (2500 + 1200)
+    groups = connected_components(edges).groupBy("component").count().collect()
+    assert [tuple(g) for g in groups] == [(0, 3701)]
