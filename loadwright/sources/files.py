@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadwright.functions.nested import as_type
+from loadwright.functions.nested import as_type, with_mixed_numbers
 from loadwright.operators.loads import replace_table
 
 
@@ -86,7 +86,9 @@ def refresh_from_json(spark: SparkSession, path: str, table: str, expected: T.St
     they were found. A file that is not JSON stops the load, and the table keeps its rows.
     Returns documents loaded.
     """
-    found = spark.read.option("multiLine", True).option("mode", "FAILFAST").json(path)
+    reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
+    fields = reader.json(path).schema
+    found = reader.schema(with_mixed_numbers(fields, expected)).json(path)
     there = {f.name.lower(): f for f in found.schema.fields}
     columns = []
     for f in expected.fields:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import types as T
 
+from loadwright.functions.nested import with_mixed_numbers
 from loadwright.plans.org_documents import ORG_FILE
 from loadwright.sources.files import load_seed, refresh_from_csv, refresh_from_json
 
@@ -58,6 +60,18 @@ def test_documents_however_spread(spark, ws, tmp_path, files):
     assert sorted(rows, key=repr) == sorted((norm(_row(d)) for d in DOCUMENTS), key=repr)
 
 
+def test_mixed_numbers_are_read_without_opening_files_again(spark, ws, tmp_path):
+    """Numbers among texts are no texts to the reader, and mean what they meant as texts."""
+    ids = [5, "5", 5.0, " -7 ", 10**30, 1e2, {"a": 1}, [1], None, True, "x", "+8", 2**63 - 1]
+    path = _write(tmp_path / "files", [json.dumps([{"founded": i, "further": {"founded": i}} for i in ids])])
+    found = spark.read.option("multiLine", True).json(path).schema
+    read = with_mixed_numbers(found, ORG_FILE)
+    assert read["founded"].dataType == T.VariantType() and read["further"].dataType == found["further"].dataType
+    refresh_from_json(spark, path, ws.table("documents"), ORG_FILE)
+    got = [r["founded"] for r in spark.table(ws.table("documents")).collect()]
+    assert got == [5, 5, None, -7, None, None, None, None, None, None, None, 8, 2**63 - 1]
+
+
 def test_broken_file_keeps_the_table(spark, ws, tmp_path):
     table = ws.table("documents")
     refresh_from_json(spark, _write(tmp_path / "good", ['{"company": "a"}']), table, ORG_FILE)
