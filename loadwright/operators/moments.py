@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from loadwright.operators.history import HOT_ROWS
 from loadwright.workspace import materialize
 
+#: Rows that a task orders by key and time, about; more rows make more tasks.
+ROWS_PER_TASK = 500_000
+#: Keys are counted in so many groups first, so that the counts stay few.
+KEY_GROUPS = 1 << 16
+
 
 def _told(events: DataFrame, keys: list[str], at: str, name: str) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy(at, F.col("_value").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     return events.withColumn(name, F.max("_value").over(order))
 
 
-def _told_in_chunks(events: DataFrame, key: str, at: str, name: str) -> DataFrame:
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _told_in_chunks(events: DataFrame, key: str, at: str, name: str, parts: int) -> DataFrame:
     asks = F.col("_value").isNull()
     dealt = events.repartitionByRange(parts, F.col(key), F.col(at), asks).withColumn("_chunk", F.spark_partition_id())
     dealt = materialize(dealt)  # every step below sees the same chunks
@@ -33,6 +37,19 @@ def _told_in_chunks(events: DataFrame, key: str, at: str, name: str) -> DataFram
     return out.withColumn(name, F.greatest(name, "_before")).select(*events.columns, name)
 
 
+def _hot_keys(keys: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame | None, int]:
+    """Keys with more than ``hot_rows`` rows, None if there are none, and the number of all rows."""
+    grouped = keys.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)))
+    sizes = materialize(grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("n")))
+    rows = sizes.agg(F.sum("n")).first()[0] or 0
+    crowded = sizes.where(F.col("n") > hot_rows).select("_group")
+    if crowded.isEmpty():
+        return None, rows
+    counted = grouped.join(F.broadcast(crowded), "_group", "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    hot = materialize(counted.where(F.col("n") > hot_rows).select(key))
+    return None if hot.isEmpty() else hot, rows
+
+
 def greatest_until(
     asking: DataFrame, key: str, moments: Mapping[str, str], telling: DataFrame, telling_key: str, told_at: str, value: list[str],
     hot_rows: int = HOT_ROWS,
@@ -51,13 +68,16 @@ def greatest_until(
     told = told.select(F.col(telling_key).alias(key), struct.alias("_value"), *(F.col(told_at).alias(at) for at in ats.values()))
     events = asks.withColumn("_asks", F.lit(True)).unionByName(told, allowMissingColumns=True)
 
-    sizes = asks.groupBy(key).count().unionByName(told.groupBy(key).count()).groupBy(key).agg(F.sum("count").alias("n"))
-    hot = materialize(sizes.where(F.col("n") > hot_rows).select(key))
-    split = not hot.isEmpty()
+    hot, rows = _hot_keys(events.select(key), key, hot_rows)
+    usually = int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usually, -(-rows // ROWS_PER_TASK))
+    split = hot is not None
     usual = events.join(hot, key, "left_anti").select(events.columns) if split else events
-    many = events.join(hot, key, "left_semi").select(events.columns)
+    many = events.join(hot, key, "left_semi").select(events.columns) if split else None
+    if parts > usually:
+        usual = usual.repartition(parts, key)
     for name, at in ats.items():
         usual = _told(usual, [key], at, name)
-        many = _told_in_chunks(many, key, at, name) if split else many
+        many = _told_in_chunks(many, key, at, name, parts) if split else many
     found = (usual.unionByName(many) if split else usual).where("_asks").select(*asking.columns, *moments)
     return found.unionByName(asking.where(F.col(key).isNull()), allowMissingColumns=True)

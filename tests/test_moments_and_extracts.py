@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.operators import extracts
+from loadwright.operators import extracts, moments
 from loadwright.operators.extracts import append_new_rows
 from loadwright.operators.moments import greatest_until
 from loadwright.plans.delivery_volume import delivery_volume_alerts
@@ -36,6 +36,14 @@ def test_values_known_at_two_moments(spark, hot_rows):
     assert diff(got.select("k", "early", "late", "x", "y").collect(), wanted) is None
 
 
+def test_more_rows_are_ordered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(moments, "ROWS_PER_TASK", 100)
+    asking, telling = spark.range(3000).select("id", F.lit(5).alias("late")), spark.range(3000).select(F.col("id").alias("key"), F.lit(4).alias("at"))
+    got = greatest_until(asking, "id", {"y": "late"}, telling.withColumn("code", F.col("key") * 2), "key", "at", ["code"])
+    assert got.select(F.spark_partition_id()).distinct().count() > 50
+    assert got.where("y.at = 4 AND y.code = id * 2").count() == 3000
+
+
 def test_extracts_are_compared_as_multisets(spark, ws, monkeypatch):
     monkeypatch.setattr(extracts, "COPIES_PER_BLOCK", 2)
     tables = [ws.table(t) for t in ("target", "ledger", "log")]
