@@ -211,3 +211,23 @@ def test_many_people_of_one_name(spark):
     assert edges.count() < 3 * (2500 + 1200)
     groups = connected_components(edges).groupBy("component").count().collect()
     assert [tuple(g) for g in groups] == [(0, 3701)]
+
+
+def test_names_that_cannot_link_are_not_kept(spark, monkeypatch):
+    """Names meet in several passes; those alike in one way only are kept if two of their people may share an age."""
+    from loadwright.operators import linkage
+
+    monkeypatch.setattr(linkage, "ROWS_AT_A_TIME", 3)
+    monkeypatch.setattr(linkage, "TOGETHER", 2)
+    schema = "pid long, first string, last string, age string"
+    left = [(1, "martha", "jonsen", "30"), (2, "martha", "jonsen", "31"), (3, "marhta", "jonson", None), (4, "dora", "jonsen", ""), (5, "martha", None, "30")]
+    right = [(11, "marhta", "jonson", "40"), (12, "marhta", "jonson", "41"), (13, "martha", "jonsen", "42"), (14, "dora", "velka", "30")]
+    right += [(20 + i, "martha", "velka", "30") for i in range(5)]
+    a, b = spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)
+    similar = linkage.similarity_tables(a, b)
+    kept = linkage.name_pairs(a, b, *similar, linkage.MIN_SCORE)
+    names = {(r.l_first, r.l_last, r.r_first, r.r_last) for r in kept.collect()}
+    assert names == {("martha", "jonsen", "martha", "jonsen"), ("marhta", "jonson", "marhta", "jonson")}
+    assert linkage.name_pairs(a, b, *similar, 2).count() == 4
+    found = [tuple(r) for r in linkage.link_with(a, b, *similar).collect()]
+    assert len(found) == len(set(found)) and set(found) == brute_force(left, right)
