@@ -8,7 +8,9 @@ do does not depend on the order of the suffixes, so none are sorted by their byt
 The first pass groups a suffix by its anchor: the short string with the smallest hash among
 those inside its first ``length`` bytes. Equal passages have equal anchors at equal
 places, and neighbouring suffixes mostly share one, so that this pass needs one
-record for a run of suffixes instead of one for each. The second pass groups by the text
+record for a run of suffixes instead of one for each. Short strings also repeat by chance,
+the more the more text there is, so an anchor counts together with the bytes before or after it,
+as many as every passage around it holds on one side. The second pass groups by the text
 around the anchor, where copies collapse into one record; the last one by a hash of the
 passage itself.
 """
@@ -27,7 +29,7 @@ from loadwright.llm.shingles import range_hashes, scramble
 from loadwright.llm.storage import in_portions, stored
 
 ANCHOR_BYTES = 16
-#: Bits of the filter of repeated anchors (32 MB). A fuller filter lets more records pass to
+#: Bits of the filter of repeated sides of anchors (32 MB). A fuller filter lets more records pass to
 #: the second digit, where they are told apart; results do not depend on it.
 FILTER_BITS = 28
 CHUNK_BITS = 20
@@ -82,17 +84,37 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[places[first]], places[first], first, last
 
 
+def sides(data: np.ndarray, length: int, places: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of each anchor with the bytes before it and with those after it, whether a suffix
+    needs the one or the other, and the last suffix that needs the bytes before. A passage of
+    ``length`` bytes holds the side that its suffix needs, so equal passages have equal sides."""
+    width = min(ANCHOR_BYTES, length)
+    reach = (length - width) // 16 * 8
+    loads, split = _loads(data, max(len(data) - 7, 0)), places - reach
+    hashes = np.zeros((2, len(places)), np.uint64)
+    for side, start in zip(hashes, (split, places)):
+        for at in [*range(0, reach + width - 8, 8), reach + width - 8]:
+            side ^= loads[np.clip(start + at, 0, len(loads) - 1)]
+            side *= np.uint64(0x9E3779B97F4A7C15)
+            side ^= side >> np.uint64(29)
+    return *scramble(hashes), first <= split, last > split, split
+
+
 def _bytes(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), np.uint8) if value.is_valid else np.zeros(0, np.uint8)
 
 
 def _repeated_anchor_filter(docs: DataFrame, length: int) -> np.ndarray:
-    """First pass: a bit for every anchor that two documents have."""
+    """First pass: a bit for every side of an anchor that two documents have."""
+
+    def found_in(data: np.ndarray) -> np.ndarray:
+        before, after, needs_before, needs_after, _ = sides(data, length, *anchors(data, length)[1:])
+        return np.unique(np.concatenate([before[needs_before], after[needs_after]]))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "text", TEXTS_AT_A_TIME, BYTES_AT_A_TIME):
             ids = batch.column("doc_id").to_numpy()
-            found = [np.unique(anchors(_bytes(text), length)[0]) for text in batch.column("text")]
+            found = [found_in(_bytes(text)) for text in batch.column("text")]
             hashes, owner = np.concatenate(found), np.repeat(ids, [len(f) for f in found])
             order = np.lexsort((owner, hashes))
             hashes, owner = hashes[order], owner[order]
@@ -163,6 +185,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", key, F.encode("text", "UTF-8").alias("text"))
     repeated = docs.sparkSession.sparkContext.broadcast(_repeated_anchor_filter(docs, length))
 
+    def repeats(hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        return (repeated.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each context of a repeated anchor; the bytes of equal contexts are sent
         once by each task, or seldom again."""
@@ -171,9 +197,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             texts = [_bytes(text) for text in batch.column("text")]
             found = []
             for data in texts:
-                hashes, _, first, last = anchors(data, length)
-                bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                kept = np.flatnonzero(repeated.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+                hashes, places, first, last = anchors(data, length)
+                before, after, needs_before, needs_after, split = sides(data, length, places, first, last)
+                needs_before &= repeats(before)
+                needs_after &= repeats(after)
+                first = np.where(needs_before, first, np.maximum(first, split + 1))
+                last = np.where(needs_after, last, np.minimum(last, split))
+                kept = np.flatnonzero(needs_before | needs_after)
                 first, end = first[kept], last[kept] + length
                 found.append((hashes[kept], first, end, range_hashes(data, first, end) if len(kept) else hashes[:0]))
             row = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])

@@ -66,6 +66,26 @@ def test_repeated_passages(rows, docs, nothing):
     assert repeated_passages.remove_repeated(nothing).count() == 0
 
 
+@pytest.mark.parametrize("length", [16, 33, 50, 150])
+def test_repeated_passages_of_other_lengths(spark, length):
+    draw = random.Random(length)
+    noise = lambda: "".join(draw.choices("abcdefgh", k=draw.randint(0, 60)))
+    shared = [noise() * 4 for _ in range(3)] + ["".join(draw.choices("xyz", k=length + more)) for more in (-1, 0, 1, 9)]
+    rows = [(i, noise() + draw.choice(shared) + noise() + draw.choice(shared) + noise()) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = repeated_passages.remove_repeated(docs, length=length).withColumn("digest", F.sha2("kept", 256)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.digest) for r in got} == brute_force.without_repeats(rows, length)
+
+
+def test_short_common_strings_are_no_candidates(spark):
+    draw = random.Random(5)
+    phrase = "this phrase is often used"
+    texts = ["".join(draw.choices("abcdefgh", k=40)) + phrase + "".join(draw.choices("abcdefgh", k=40)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", F.encode("text", "UTF-8").alias("text"))
+    assert not repeated_passages._repeated_anchor_filter(docs, 50).any()
+    assert repeated_passages._repeated_anchor_filter(docs, len(phrase)).any()
+
+
 def test_recent_hashes_are_never_taken_for_known():
     recent, seen = repeated_passages._Recent(), set()
     draw = np.random.default_rng(3)
