@@ -12,7 +12,7 @@ text's length, becomes a probability by a logistic curve.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.storage import stored
+from loadwright.llm.storage import in_portions, stored
 
 #: Digits and signs written in place of letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -31,6 +31,11 @@ LOOK_ALIKES = {
     "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
 }
 STEM_LENGTHS = (4, 5, 6)
+#: Texts handled at a time while terms are counted, and the bytes at which such a portion ends
+#: early.
+TEXTS_AT_A_TIME, BYTES_AT_A_TIME = 256, 1 << 19
+#: The same while texts are scored.
+SCORED_AT_A_TIME, SCORED_BYTES_AT_A_TIME = 2048, 1 << 23
 #: Texts with this score or a higher one count as toxic.
 TOXIC_FROM = 0.3
 
@@ -62,6 +67,16 @@ def _terms(text: str | None) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
+def term_rows(batches: Iterator[pa.RecordBatch], find: Callable[[str | None], set[str]]) -> Iterator[pa.RecordBatch]:
+    """A row for each term that ``find`` gives for a text, with the text's label. Few texts are
+    taken at a time, because their terms are much larger than they are."""
+    for batch in in_portions(batches, "text", TEXTS_AT_A_TIME, BYTES_AT_A_TIME):
+        rows = zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist())
+        found = [(term, label) for text, label in rows for term in find(text)]
+        terms, toxics = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(toxics, pa.int32())], ["term", "toxic"])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``weights`` by term, harmless ``exceptions`` as folded two-word phrases, and
@@ -134,15 +149,7 @@ def learn_toxicity(
 
     def counted(find) -> DataFrame:
         """How many toxic and clean examples have each term that ``find`` gives."""
-
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist())
-                found = [(term, label) for text, label in rows for term in find(text)]
-                terms, toxics = zip(*found) if found else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(toxics, pa.int32())], ["term", "toxic"])
-
-        found = examples.mapInArrow(emit, "term string, toxic int").groupBy("term")
+        found = examples.mapInArrow(lambda batches: term_rows(batches, find), "term string, toxic int").groupBy("term")
         counts = found.agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
         return counts.withColumn("weight", log_odds(F.col("a"), F.col("b")))
 
@@ -205,7 +212,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_portions(batches, "text", SCORED_AT_A_TIME, SCORED_BYTES_AT_A_TIME):
             scores = pa.array(shared.value.scores(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
@@ -217,7 +224,7 @@ def reject_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_portions(batches, "text", SCORED_AT_A_TIME, SCORED_BYTES_AT_A_TIME):
             yield batch.filter(pa.array(shared.value.scores(batch.column("text").to_pylist()) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,6 +298,16 @@ def test_toxicity_learns_disguised_terms(spark):
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(examples.where("false"))).count() == 5
 
 
+def test_terms_of_many_texts_come_in_small_batches():
+    # made-up texts of different words
+    texts = [" ".join(f"w{i}x{j}" for j in range(10)) for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"text": [*texts, None], "toxic": [i % 2 for i in range(2001)]})
+    found = list(toxicity.term_rows(iter([batch]), lambda text: set((text or "").split())))
+    assert max(map(len, found)) <= 10 * toxicity.TEXTS_AT_A_TIME
+    terms = {(t, label) for b in found for t, label in zip(*(b.column(c).to_pylist() for c in ("term", "toxic")))}
+    assert terms == {(w, i % 2) for i, text in enumerate(texts) for w in text.split()}
+
+
 class _FixedScores:
     def scores(self, texts):
         return np.array([float(t) for t in texts])
