@@ -17,6 +17,7 @@ passage itself.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -129,12 +130,12 @@ def _repeated_anchor_filter(docs: DataFrame, length: int) -> np.ndarray:
     def mark(table: pa.Table) -> pa.Table:
         bits = np.zeros(1 << CHUNK_BITS, np.uint8)
         bits[table.column("place").to_numpy() & ((1 << CHUNK_BITS) - 1)] = 1
-        return pa.table({"chunk": table.column("chunk").slice(0, 1), "bits": [np.packbits(bits).tobytes()]})
+        return pa.table({"chunk": table.column("chunk").slice(0, 1), "bits": [zlib.compress(np.packbits(bits), 1)]})
 
     chunks = places.withColumn("chunk", F.shiftright("place", CHUNK_BITS)).groupBy("chunk").applyInArrow(mark, "chunk long, bits binary")
     filter_ = np.zeros((1 << (FILTER_BITS - CHUNK_BITS), 1 << (CHUNK_BITS - 3)), np.uint8)
     for row in chunks.toLocalIterator():
-        filter_[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
+        filter_[row["chunk"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
     return filter_.ravel()
 
 
@@ -221,6 +222,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     schema = "doc_id long, text_hash long, first long, context long, anchor long, bytes binary"
     places = stored(docs.mapInArrow(contexts, schema), "passage-contexts")
+    repeated.destroy()
     suffixes = places.agg(F.sum(F.octet_length("bytes") - (length - 1))).first()[0] or 0
     buckets = max(1, -(-suffixes // (SUFFIXES_AT_A_TIME * DIGIT_VALUES)))
 
